@@ -192,9 +192,10 @@ def fill_series(counts: DataFrame, key: str, lo: Column, hi: Column, fill: dict)
 def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
     """Per-column profile: rows, blanks, distinct non-blank values and numeric range.
 
-    ``numeric`` maps a column to its parsed number (``Column -> Column``) and
-    is applied to the column's text.  Distinct counts are exact; everything
-    is gathered by one aggregation over the table.
+    ``numeric`` maps a column's text to its parsed number.  Counts and ranges
+    come from one aggregation.  Exact distinct counts come from one shuffle
+    of ``(column, value)`` pairs, combined map-side, instead of one distinct
+    aggregate per column.
     """
     cols = list(cols)
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -204,7 +205,6 @@ def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
         value = numeric(text)
         aggs += [
             F.sum(F.when(is_blank, 1).otherwise(0)).alias(f"b{i}"),
-            F.count_distinct(F.when(~is_blank, text)).alias(f"d{i}"),
             F.count(value).alias(f"c{i}"),
             F.min(value).alias(f"lo{i}"),
             F.max(value).alias(f"hi{i}"),
@@ -216,7 +216,6 @@ def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
             F.lit(c).alias("col"),
             F.col("_rows").cast("long").alias("rows"),
             F.coalesce(F.col(f"b{i}"), F.lit(0)).cast("long").alias("blanks"),
-            F.col(f"d{i}").cast("long").alias("distinct_values"),
             F.col(f"c{i}").cast("long").alias("numeric"),
             F.col(f"lo{i}").cast("double").alias("min_value"),
             F.col(f"hi{i}").cast("double").alias("max_value"),
@@ -224,7 +223,19 @@ def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
         )
         for i, c in enumerate(cols)
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    profile = stats.select(F.inline(F.array(*entries)))
+    pairs = df.select(
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("value")) for c in cols
+        ]))
+    ).where(F.col("value").isNotNull() & (F.trim(F.col("value")) != ""))
+    distinct = pairs.distinct().groupBy("col").agg(
+        F.count(F.lit(1)).cast("long").alias("distinct_values")
+    )
+    return profile.join(distinct, "col", "left").select(
+        "col", "rows", "blanks", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        "numeric", "min_value", "max_value", "sum_value",
+    )
 
 
 def numeric_decimal(text: Column) -> Column:

@@ -42,7 +42,8 @@ from emberlens.operators.aggregates import (
 from emberlens.operators.joins import broadcast_if_small
 from emberlens.sources.archive import ARCHIVE_COLUMNS, records
 
-FIRES = F.count(F.lit(1))
+def _fires():
+    return F.count(F.lit(1))
 
 # Meteorological seasons by month of discovery.
 SEASONS = ["winter", "spring", "summer", "autumn"]
@@ -105,7 +106,7 @@ def _year_counts(raw: DataFrame) -> DataFrame:
         rec.select(to_int("fire_year").alias("year"), num_decimal("fire_size").alias("size"))
         .where(F.col("year").isNotNull())
         .groupBy("year")
-        .agg(FIRES.alias("fires"), exact_sum_or_zero(F.col("size")).alias("acres"))
+        .agg(_fires().alias("fires"), exact_sum_or_zero(F.col("size")).alias("acres"))
     )
 
 
@@ -127,7 +128,7 @@ def yearly_trend(raw: DataFrame) -> DataFrame:
 def region_ranking_state(raw: DataFrame) -> DataFrame:
     """States ranked by fires, with share of all records and acres burned."""
     rec = records(raw, "state", "fire_size")
-    grouped = rec.groupBy("state").agg(FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres"))
+    grouped = rec.groupBy("state").agg(_fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres"))
     return with_share_and_rank(grouped, "fires").select("state", "fires", "share", "acres", "rank")
 
 
@@ -141,7 +142,7 @@ def region_ranking_county(raw: DataFrame) -> DataFrame:
     """State-and-county regions ranked by fires; 063, 63 and ' 63 ' agree."""
     rec = records(raw, "state", "county", "fire_size")
     grouped = rec.groupBy(F.col("state"), county_key().alias("county_key")).agg(
-        FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
     )
     return with_share_and_rank(grouped, "fires").select("state", "county_key", "fires", "share", "acres", "rank")
 
@@ -162,7 +163,7 @@ def _dense_counts(counts: DataFrame, key: str, keys, value_cols: dict) -> DataFr
 
 
 def seasonality_month(raw: DataFrame) -> DataFrame:
-    counts = _dated_records(raw).groupBy(F.month("day").alias("month")).agg(FIRES.alias("fires"))
+    counts = _dated_records(raw).groupBy(F.month("day").alias("month")).agg(_fires().alias("fires"))
     dense = _dense_counts(counts, "month", range(1, 13), {"fires": 0})
     return with_share_and_rank(dense, "fires", rank_col=None).select(
         F.col("month").cast("int"), F.col("fires").cast("long"), "share"
@@ -170,7 +171,7 @@ def seasonality_month(raw: DataFrame) -> DataFrame:
 
 
 def seasonality_weekday(raw: DataFrame) -> DataFrame:
-    counts = _dated_records(raw).groupBy((F.weekday("day") + 1).alias("weekday")).agg(FIRES.alias("fires"))
+    counts = _dated_records(raw).groupBy((F.weekday("day") + 1).alias("weekday")).agg(_fires().alias("fires"))
     dense = _dense_counts(counts, "weekday", range(1, 8), {"fires": 0})
     return with_share_and_rank(dense, "fires", rank_col=None).select(
         F.col("weekday").cast("int"), F.col("fires").cast("long"), "share"
@@ -189,7 +190,7 @@ def season_of(month_col):
 def seasonality_season(raw: DataFrame) -> DataFrame:
     dated = _dated_records(raw, "fire_size")
     counts = dated.groupBy(season_of(F.month("day")).alias("season")).agg(
-        FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
     )
     dense = _dense_counts(counts, "season", SEASONS, {"fires": 0, "acres": 0.0})
     return with_share_and_rank(dense, "fires", rank_col=None).select(
@@ -200,7 +201,7 @@ def seasonality_season(raw: DataFrame) -> DataFrame:
 def seasonality_hour(raw: DataFrame) -> DataFrame:
     """Fires per discovery hour 0-23, plus a null-hour row for missing or bad times."""
     rec = records(raw, "discovery_time")
-    counts = rec.groupBy(hhmm_hour("discovery_time").alias("hour")).agg(FIRES.alias("fires"))
+    counts = rec.groupBy(hhmm_hour("discovery_time").alias("hour")).agg(_fires().alias("fires"))
     spark = raw.sparkSession
     frame = spark.createDataFrame([(h,) for h in list(range(24)) + [None]], "hour int")
     dense = F.broadcast(frame).join(counts, frame["hour"].eqNullSafe(counts["hour"]), "left").select(
@@ -305,7 +306,7 @@ def unit_reference_check(raw: DataFrame, units: DataFrame) -> DataFrame:
     known = broadcast_if_small(units.select(F.col("unit_id").alias("nwcg_reporting_unit_id")))
     unknown = rec.join(known, "nwcg_reporting_unit_id", "left_anti")
     return unknown.groupBy(F.col("nwcg_reporting_unit_id").alias("unit_id")).agg(
-        FIRES.alias("fires"), F.count_distinct("state").alias("states")
+        _fires().alias("fires"), F.count_distinct("state").alias("states")
     )
 
 
@@ -320,7 +321,7 @@ def _with_units(raw: DataFrame, units: DataFrame, *cols: str) -> DataFrame:
 def geographic_area_ranking(raw: DataFrame, units: DataFrame) -> DataFrame:
     joined = _with_units(raw, units, "fire_size")
     grouped = joined.groupBy("geographic_area").agg(
-        FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
     )
     return with_share_and_rank(grouped, "fires").select("geographic_area", "fires", "acres", "share", "rank")
 
@@ -329,7 +330,7 @@ def reporting_unit_top(raw: DataFrame, units: DataFrame, top: int = 5) -> DataFr
     """The ``top`` busiest units per geographic area, ties at the cut kept."""
     joined = _with_units(raw, units).where(F.col("geographic_area").isNotNull())
     grouped = joined.groupBy("geographic_area", F.col("nwcg_reporting_unit_id").alias("unit_id"), "unit_name").agg(
-        FIRES.alias("fires")
+        _fires().alias("fires")
     )
     ranked = with_share_and_rank(grouped, "fires", share_col=None, partition_by=["geographic_area"])
     return ranked.where(F.col("rank") <= top).select("geographic_area", "unit_id", "unit_name", "fires", "rank")
@@ -343,7 +344,7 @@ def area_unit_rollup(raw: DataFrame, units: DataFrame) -> DataFrame:
         num_decimal("fire_size").alias("size"),
     )
     rolled = joined.rollup("geographic_area", "unit_id").agg(
-        FIRES.alias("fires"), exact_sum_or_zero(F.col("size")).alias("acres"), F.grouping_id().alias("_g")
+        _fires().alias("fires"), exact_sum_or_zero(F.col("size")).alias("acres"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, "unit").when(F.col("_g") == 1, "area").otherwise("total")
     return rolled.select(level.alias("level"), "geographic_area", "unit_id", F.col("fires").cast("long"), "acres")
@@ -356,7 +357,7 @@ def state_trend(raw: DataFrame) -> DataFrame:
     from closed-form sums over the span, so no zero rows are materialised.
     """
     rec = records(raw, "state", "fire_year").withColumn("year", to_int("fire_year")).where(F.col("year").isNotNull())
-    per_year = rec.groupBy("state", "year").agg(FIRES.alias("fires"))
+    per_year = rec.groupBy("state", "year").agg(_fires().alias("fires"))
     span = rec.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
     per_state = per_year.groupBy("state").agg(
         F.sum("fires").alias("fires"),
@@ -383,7 +384,7 @@ def cause_trend(raw: DataFrame) -> DataFrame:
     typed = rec.select(to_int("fire_year").alias("year"), to_int("stat_cause_code").alias("cause_code")).where(
         F.col("year").isNotNull()
     )
-    grouped = typed.groupBy("year", "cause_code").agg(FIRES.alias("fires"))
+    grouped = typed.groupBy("year", "cause_code").agg(_fires().alias("fires"))
     return with_share_and_rank(grouped, "fires", rank_col=None, partition_by=["year"]).select(
         "year", "cause_code", "fires", "share"
     )
@@ -391,7 +392,7 @@ def cause_trend(raw: DataFrame) -> DataFrame:
 
 def cause_mix_by_state(raw: DataFrame) -> DataFrame:
     rec = records(raw, "state", "stat_cause_code")
-    grouped = rec.groupBy("state", to_int("stat_cause_code").alias("cause_code")).agg(FIRES.alias("fires"))
+    grouped = rec.groupBy("state", to_int("stat_cause_code").alias("cause_code")).agg(_fires().alias("fires"))
     return with_share_and_rank(grouped, "fires", partition_by=["state"]).select(
         "state", "cause_code", "fires", "share", "rank"
     )
@@ -402,7 +403,7 @@ def cause_seasonality(raw: DataFrame) -> DataFrame:
     dated = _dated_records(raw, "stat_cause_code").withColumn("cause_code", to_int("stat_cause_code")).where(
         F.col("cause_code").isNotNull()
     )
-    counts = dated.groupBy("cause_code", F.month("day").alias("month")).agg(FIRES.alias("fires"))
+    counts = dated.groupBy("cause_code", F.month("day").alias("month")).agg(_fires().alias("fires"))
     causes = counts.groupBy("cause_code").agg(F.sum("fires").alias("total"))
     frame = causes.select("cause_code", "total", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
     return frame.join(counts, ["cause_code", "month"], "left").select(
@@ -416,7 +417,7 @@ def cause_seasonality(raw: DataFrame) -> DataFrame:
 def size_class_by_state(raw: DataFrame) -> DataFrame:
     rec = records(raw, "state", "fire_size_class", "fire_size")
     grouped = rec.groupBy("state", "fire_size_class").agg(
-        FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
     )
     return with_share_and_rank(grouped, "fires", rank_col=None, partition_by=["state"]).select(
         "state", "fire_size_class", "fires", "acres", "share"
@@ -429,7 +430,7 @@ def acres_by_year(raw: DataFrame) -> DataFrame:
         "objectid", to_int("fire_year").alias("year"), num("fire_size").alias("size"), num_decimal("fire_size").alias("dsize")
     ).where(F.col("year").isNotNull() & F.col("size").isNotNull())
     return typed.groupBy("year").agg(
-        FIRES.alias("fires"),
+        _fires().alias("fires"),
         exact_sum_or_zero(F.col("dsize")).alias("acres"),
         F.max("size").alias("max_acres"),
         F.min_by("objectid", F.struct(-F.col("size"), F.col("objectid"))).alias("largest_objectid"),
@@ -459,11 +460,11 @@ def containment_duration_stats(raw: DataFrame) -> DataFrame:
     rec = records(raw, "fire_size_class", "cont_date", "discovery_date")
     days = rec.withColumn("days", date_duration()).where(F.col("days").isNotNull())
     return days.groupBy("fire_size_class").agg(
-        FIRES.alias("fires"),
-        (F.sum("days") / FIRES).alias("mean_days"),
+        _fires().alias("fires"),
+        (F.sum("days") / _fires()).alias("mean_days"),
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
-        (F.sum(F.when(F.col("days") > 1, 1).otherwise(0)) / FIRES).alias("multi_day_share"),
+        (F.sum(F.when(F.col("days") > 1, 1).otherwise(0)) / _fires()).alias("multi_day_share"),
     )
 
 
@@ -487,9 +488,9 @@ def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     Only objectids are shuffled to count copies; full rows are compared only
     for the objectids that repeat.
     """
-    copies = raw.groupBy("objectid").agg(FIRES.alias("copies")).where(F.col("copies") > 1)
+    copies = raw.groupBy("objectid").agg(_fires().alias("copies")).where(F.col("copies") > 1)
     repeated = raw.select(*ARCHIVE_COLUMNS).join(copies.select("objectid"), "objectid", "left_semi")
-    variants = repeated.distinct().groupBy("objectid").agg(FIRES.alias("variants"))
+    variants = repeated.distinct().groupBy("objectid").agg(_fires().alias("variants"))
     return copies.join(variants, "objectid").select(
         F.col("objectid").cast("long"), F.col("copies").cast("long"), (F.col("variants") == 1).alias("identical")
     )
@@ -498,7 +499,7 @@ def duplicate_report_audit(raw: DataFrame) -> DataFrame:
 def owner_acres(raw: DataFrame) -> DataFrame:
     rec = records(raw, "owner_descr", "fire_size")
     grouped = rec.groupBy(tidy("owner_descr").alias("owner")).agg(
-        FIRES.alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
     )
     total = Window.partitionBy()
     return grouped.select(
@@ -514,7 +515,7 @@ def size_quantiles_by_class(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("size").isNotNull()
     )
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
-    return rec.groupBy("fire_size_class").agg(FIRES.alias("fires"), q.alias("q")).select(
+    return rec.groupBy("fire_size_class").agg(_fires().alias("fires"), q.alias("q")).select(
         "fire_size_class", "fires", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
 
@@ -525,7 +526,7 @@ def duration_quantiles_by_cause(raw: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("days").isNotNull()
     )
     q = F.percentile_approx("days", [0.5, 0.9], accuracy)
-    return days.groupBy("cause_code").agg(FIRES.alias("fires"), q.alias("q")).select(
+    return days.groupBy("cause_code").agg(_fires().alias("fires"), q.alias("q")).select(
         "cause_code", "fires", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
 
@@ -539,7 +540,7 @@ def distinct_fire_names_by_state(raw: DataFrame, lg_config_k: int = 12) -> DataF
     rec = records(raw, "state", "fire_name")
     name = F.upper(tidy("fire_name"))
     return rec.groupBy("state").agg(
-        FIRES.alias("records"),
+        _fires().alias("records"),
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_config_k)), F.lit(0)).cast("long").alias("names"),
     )
 
@@ -548,7 +549,7 @@ def complex_summary(raw: DataFrame) -> DataFrame:
     rec = records(raw, "complex_name", "fire_size", "state", "discovery_date")
     named = rec.withColumn("complex", F.upper(tidy("complex_name"))).where(F.col("complex").isNotNull())
     return named.groupBy(F.col("complex").alias("complex_name")).agg(
-        FIRES.alias("fires"),
+        _fires().alias("fires"),
         exact_sum_or_zero(num_decimal("fire_size")).alias("acres"),
         F.count_distinct("state").alias("states"),
         F.min(num("discovery_date")).alias("first_discovery"),
