@@ -208,3 +208,15 @@ def duration_prediction(spark, data_dir):
 
 def model_selection(spark, data_dir):
     return training.model_selection(_raw(spark, data_dir)).table
+
+
+def keyed_split(spark, data_dir):
+    return reports.keyed_split(_raw(spark, data_dir))
+
+
+def class_undersample(spark, data_dir):
+    return reports.class_undersample(_raw(spark, data_dir))
+
+
+def cluster_input(spark, data_dir):
+    return reports.cluster_input(_raw(spark, data_dir))

@@ -592,3 +592,32 @@ def _any_blank(cols):
     for c in cols:
         cond = cond | blank(c)
     return cond
+
+
+def keyed_split(raw: DataFrame, seed: int = 2018, test_fraction: float = 0.2) -> DataFrame:
+    """Train or test side per record, a function of ``seed`` and objectid alone."""
+    from emberlens.operators.sampling import keyed_split as split
+
+    return split(records(raw), "objectid", seed, test_fraction).select(F.col("objectid").cast("long"), "side")
+
+
+def class_undersample(raw: DataFrame, cap: int = 150000, seed: int = 2018) -> DataFrame:
+    """Exactly ``min(count, cap)`` records per cause code, chosen by keyed hash."""
+    from emberlens.operators.sampling import capped_sample
+
+    rec = records(raw, "stat_cause_code").select(
+        F.col("objectid").cast("long").alias("objectid"), to_int("stat_cause_code").alias("stat_cause_code")
+    ).where(F.col("stat_cause_code").isNotNull())
+    return capped_sample(rec, "stat_cause_code", cap, key="objectid", seed=seed)
+
+
+def cluster_input(raw: DataFrame) -> DataFrame:
+    """Typed location, whole-acre size and day-of-year duration; rows failing a parse dropped."""
+    typed = raw.select(
+        F.col("objectid").cast("long").alias("objectid"),
+        to_float("latitude").alias("latitude"),
+        to_float("longitude").alias("longitude"),
+        to_int("fire_size").alias("fire_size"),
+        doy_duration().alias("duration"),
+    )
+    return typed.na.drop()
