@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import reports, training
+from emberlens.plans import clustering, reports, training
 from emberlens.sources.archive import cause_codes, fire_reports, reporting_units
 
 
@@ -220,3 +220,27 @@ def class_undersample(spark, data_dir):
 
 def cluster_input(spark, data_dir):
     return reports.cluster_input(_raw(spark, data_dir))
+
+
+def geo_elbow(spark, data_dir):
+    return clustering.geo_elbow(_raw(spark, data_dir))
+
+
+def geo_clusters(spark, data_dir):
+    return clustering.geo_clusters(_raw(spark, data_dir)).points
+
+
+def hotspot_ranking(spark, data_dir):
+    return clustering.hotspot_ranking(_raw(spark, data_dir))
+
+
+def profile_elbow(spark, data_dir):
+    return clustering.profile_elbow(_raw(spark, data_dir))
+
+
+def profile_clusters(spark, data_dir):
+    return clustering.profile_clusters(_raw(spark, data_dir))
+
+
+def per_state_hotspots(spark, data_dir):
+    return clustering.per_state_hotspots(_raw(spark, data_dir))
