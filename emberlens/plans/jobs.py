@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import clustering, reports, training
+from emberlens.plans import clustering, neighbors, reports, training
 from emberlens.sources.archive import cause_codes, fire_reports, reporting_units
 
 
@@ -244,3 +244,11 @@ def profile_clusters(spark, data_dir):
 
 def per_state_hotspots(spark, data_dir):
     return clustering.per_state_hotspots(_raw(spark, data_dir))
+
+
+def knn_classify(spark, data_dir):
+    return neighbors.knn_classify(_raw(spark, data_dir))
+
+
+def approx_knn_classify(spark, data_dir):
+    return neighbors.approx_knn_classify(_raw(spark, data_dir))
