@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import clustering, neighbors, reports, training
-from emberlens.sources.archive import cause_codes, fire_reports, reporting_units
+from emberlens.plans import clustering, feed, neighbors, reports, training
+from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +252,24 @@ def knn_classify(spark, data_dir):
 
 def approx_knn_classify(spark, data_dir):
     return neighbors.approx_knn_classify(_raw(spark, data_dir))
+
+
+def feed_csv_ingest(spark, data_dir):
+    return feed.feed_csv_ingest(report_feed(spark, data_dir))
+
+
+def feed_quarantine(spark, data_dir):
+    return feed.feed_quarantine(report_feed(spark, data_dir))
+
+
+def feed_upsert(spark, data_dir):
+    return feed.feed_upsert(_raw(spark, data_dir), report_feed(spark, data_dir))
+
+
+def feed_lateness(spark, data_dir):
+    return feed.feed_lateness(report_feed(spark, data_dir))
+
+
+def score_new_reports(spark, data_dir):
+    raw = _raw(spark, data_dir)
+    return training.score_new_reports(raw, feed.new_fires(raw, report_feed(spark, data_dir)))
