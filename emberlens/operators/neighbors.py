@@ -25,6 +25,8 @@ from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlens.operators.lineage import checkpoint_root
+
 # Neighbour offsets of the 3 x 3 block of cells.
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
@@ -43,6 +45,7 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     only when the training set has fewer than k rows).
     """
     spark = train.sparkSession
+    checkpoint_root(spark)
     train = _thin_duplicates(train.select(key, x, y, payload), x, y, key, k).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = train.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count(F.lit(1))).first()
     n_train = bounds[4]

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.plans import clustering, feed, neighbors, reports, training
-from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units
+from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path
+from emberlens.streaming import archive_streams, feed_streams
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,3 +274,23 @@ def feed_lateness(spark, data_dir):
 def score_new_reports(spark, data_dir):
     raw = _raw(spark, data_dir)
     return training.score_new_reports(raw, feed.new_fires(raw, report_feed(spark, data_dir)))
+
+
+def stream_yearly_counts(spark, data_dir):
+    return archive_streams.stream_yearly_counts(spark, table_path(data_dir, "fire_reports"))
+
+
+def stream_heat_grid(spark, data_dir):
+    return archive_streams.stream_heat_grid(spark, table_path(data_dir, "fire_reports"))
+
+
+def feed_arrivals_daily(spark, data_dir):
+    return feed_streams.stream_daily_arrivals(spark, table_path(data_dir, "report_feed"))
+
+
+def stream_state_counts(spark, data_dir):
+    return feed_streams.stream_state_counts(spark, table_path(data_dir, "report_feed"), _raw(spark, data_dir))
+
+
+def feed_stream_upsert(spark, data_dir):
+    return feed_streams.feed_stream_upsert(spark, _raw(spark, data_dir), table_path(data_dir, "report_feed"))
