@@ -52,12 +52,8 @@ def num_decimal(c) -> Column:
 
 def to_int(c) -> Column:
     """``num`` truncated toward zero; null when unparseable or out of int range."""
-    n = num(c)
-    truncated = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n))
-    return F.when(
-        (truncated >= F.lit(-2147483648)) & (truncated <= F.lit(2147483647)),
-        truncated.try_cast("int"),
-    )
+    # Casting a double to int truncates toward zero; try_cast gives null out of range.
+    return num(c).try_cast("int")
 
 
 def to_float(c) -> Column:
@@ -105,9 +101,15 @@ def date_duration(cont_date="cont_date", discovery_date="discovery_date") -> Col
 
 
 def discovery_day(year="fire_year", doy="discovery_doy") -> Column:
-    """Date of day ``doy`` in ``year``; null when the day is outside the year."""
-    y = to_int(year)
-    d = to_int(doy)
+    """Date of day ``doy`` in ``year`` (both text); null when the day is outside the year."""
+    return day_of_year_date(to_int(year), to_int(doy))
+
+
+def day_of_year_date(y: Column, d: Column) -> Column:
+    """Date of day ``d`` in year ``y`` (both int); null when the day is outside the year.
+
+    Pass column references rather than parsing expressions, so the parse runs once.
+    """
     leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
     year_length = F.when(leap, F.lit(366)).otherwise(F.lit(365))
     ok = y.between(1, 9998) & (d >= 1) & (d <= year_length)

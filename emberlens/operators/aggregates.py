@@ -198,19 +198,27 @@ def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
     aggregate per column.
     """
     cols = list(cols)
+    # Parse every cell once; the aggregation then reads plain columns.
+    parsed = df.select(*[
+        e
+        for i, c in enumerate(cols)
+        for e in (
+            (F.col(c).cast("string").isNull() | (F.trim(F.col(c).cast("string")) == "")).alias(f"_b{i}"),
+            numeric(F.col(c).cast("string")).alias(f"_v{i}"),
+            numeric_decimal(F.col(c).cast("string")).alias(f"_d{i}"),
+        )
+    ])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        text = F.col(c).cast("string")
-        is_blank = text.isNull() | (F.trim(text) == "")
-        value = numeric(text)
+        value = F.col(f"_v{i}")
         aggs += [
-            F.sum(F.when(is_blank, 1).otherwise(0)).alias(f"b{i}"),
+            F.count(F.when(F.col(f"_b{i}"), 1)).alias(f"b{i}"),
             F.count(value).alias(f"c{i}"),
             F.min(value).alias(f"lo{i}"),
             F.max(value).alias(f"hi{i}"),
-            exact_sum(numeric_decimal(text)).alias(f"s{i}"),
+            exact_sum(F.col(f"_d{i}")).alias(f"s{i}"),
         ]
-    stats = df.agg(*aggs)
+    stats = parsed.agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("col"),

@@ -25,6 +25,7 @@ from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlens.operators.frames import literal_rows
 from emberlens.operators.lineage import checkpoint_root
 
 # Neighbour offsets of the 3 x 3 block of cells.
@@ -52,7 +53,7 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     queries = test.select(F.col(key).alias("_q"), F.col(x).alias("_qx"), F.col(y).alias("_qy"))
     if not n_train:
         train.unpersist()
-        return spark.createDataFrame([], f"query {test.schema[key].dataType.simpleString()}, rank int, "
+        return literal_rows(spark, [], f"query {test.schema[key].dataType.simpleString()}, rank int, "
                                          f"neighbour {train.schema[key].dataType.simpleString()}, "
                                          f"{payload} {train.schema[payload].dataType.simpleString()}, d2 double")
     qb = queries.agg(F.min("_qx"), F.max("_qx"), F.min("_qy"), F.max("_qy")).first()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberlens.functions.parsing import (
     blank,
     date_duration,
-    discovery_day,
+    day_of_year_date,
     doy_duration,
     hhmm_hour,
     hhmm_minutes,
@@ -149,13 +149,13 @@ def region_ranking_county(raw: DataFrame) -> DataFrame:
 
 def _dated_records(raw: DataFrame, *extra: str) -> DataFrame:
     rec = records(raw, "fire_year", "discovery_doy", *extra)
-    return rec.withColumn("day", discovery_day()).where(F.col("day").isNotNull())
+    parsed = rec.select("*", to_int("fire_year").alias("_y"), to_int("discovery_doy").alias("_d"))
+    return parsed.withColumn("day", day_of_year_date(F.col("_y"), F.col("_d"))).where(F.col("day").isNotNull())
 
 
 def _dense_counts(counts: DataFrame, key: str, keys, value_cols: dict) -> DataFrame:
     """Left-join aggregated counts onto a fixed list of keys, filling gaps."""
-    spark = counts.sparkSession
-    frame = spark.createDataFrame([(k,) for k in keys], [key])
+    frame = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(k) for k in keys])).alias(key))
     out = F.broadcast(frame).join(counts, key, "left")
     for c, v in value_cols.items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
@@ -202,8 +202,9 @@ def seasonality_hour(raw: DataFrame) -> DataFrame:
     """Fires per discovery hour 0-23, plus a null-hour row for missing or bad times."""
     rec = records(raw, "discovery_time")
     counts = rec.groupBy(hhmm_hour("discovery_time").alias("hour")).agg(_fires().alias("fires"))
-    spark = raw.sparkSession
-    frame = spark.createDataFrame([(h,) for h in list(range(24)) + [None]], "hour int")
+    frame = raw.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(h) for h in range(24)], F.lit(None).cast("int"))).alias("hour")
+    )
     dense = F.broadcast(frame).join(counts, frame["hour"].eqNullSafe(counts["hour"]), "left").select(
         frame["hour"], F.coalesce(counts["fires"], F.lit(0)).alias("fires")
     )

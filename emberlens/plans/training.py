@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from emberlens.functions.parsing import blank, doy_duration, num, to_float, to_int
 from emberlens.operators.aggregates import frequency_ranking
+from emberlens.operators.frames import literal_rows
 from emberlens.operators.features import as_array, encoding_stages, fit_encoding
 from emberlens.operators.models import (
     CLASSIFICATION_SCHEMA,
@@ -304,7 +305,7 @@ def model_selection(raw: DataFrame, folds: int = 3) -> Selection:
     finally:
         rows.unpersist()
     table = [(m, p, a, i == best) for i, (m, p, a) in enumerate(results)]
-    return Selection(table=raw.sparkSession.createDataFrame(table, SELECTION_SCHEMA), best_model=best_model)
+    return Selection(table=literal_rows(raw.sparkSession, table, SELECTION_SCHEMA), best_model=best_model)
 
 
 SCORE_SCHEMA = T.StructType([
