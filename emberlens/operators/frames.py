@@ -7,6 +7,7 @@ handful of rows.  Building them from literals keeps them JVM-side: unlike
 
 from __future__ import annotations
 
+import json
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _literal(value, data_type: T.DataType):
-    if value is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(data_type, T.ArrayType):
-        return F.array(*[_literal(v, data_type.elementType) for v in value]).cast(data_type)
-    return F.lit(value).cast(data_type)
+def _plain(value):
+    if isinstance(value, (list, tuple)):
+        return [_plain(v) for v in value]
+    if hasattr(value, "isoformat"):
+        return value.isoformat()
+    return value
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A DataFrame of ``rows`` (tuples in schema order) made from literals."""
+    """A DataFrame of ``rows`` (tuples in schema order) made from one literal.
+
+    The rows travel as a single JSON string that ``from_json`` parses in the
+    JVM, so building the table costs one expression however many values it holds.
+    """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    structs = [
-        F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs))).select(
+    payload = json.dumps([{f.name: _plain(v) for v, f in zip(row, schema.fields)} for row in rows])
+    parsed = F.from_json(F.lit(payload), T.ArrayType(schema), {"allowNonNumericNumbers": "true"})
+    return spark.range(1).select(F.inline(parsed)).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 

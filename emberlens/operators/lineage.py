@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             "to a shared folder before running streaming or iterative jobs."
         )
     return root
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint directory and read it back.
+
+    This cuts the lineage like ``checkpoint()`` and lives on the same shared
+    storage, but computes the plan only once (an eager checkpoint of an
+    uncached plan computes it twice).  The folder is new for every call.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

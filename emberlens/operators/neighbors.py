@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.operators.frames import literal_rows
-from emberlens.operators.lineage import checkpoint_root
+from emberlens.operators.lineage import checkpoint_root, materialize
 
 # Neighbour offsets of the 3 x 3 block of cells.
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
@@ -37,6 +37,18 @@ def _thin_duplicates(train: DataFrame, x: str, y: str, key: str, k: int) -> Data
     return train.withColumn("_dup", F.row_number().over(order)).where(F.col("_dup") <= k).drop("_dup")
 
 
+def _start_cell(train: DataFrame, x: str, y: str, k: int, n_train: int, extent: float) -> float:
+    """First cell width: about 2k training points per occupied cell.
+
+    Fires cluster, so the density is measured on the occupied cells of a
+    fine grid (one aggregation) rather than on the bounding box.
+    """
+    fine = extent / 1024.0
+    occupied = train.select(F.floor(F.col(x) / fine).alias("a"), F.floor(F.col(y) / fine).alias("b")).distinct().count()
+    per_cell = n_train / max(occupied, 1)
+    return max(fine * math.sqrt(2.0 * k / per_cell), extent / 65536.0)
+
+
 def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "y", key: str = "key",
              payload: str = "label", start_cell: float | None = None) -> DataFrame:
     """Exact k nearest training rows of every test row, ties to the lower key.
@@ -50,7 +62,7 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     train = _thin_duplicates(train.select(key, x, y, payload), x, y, key, k).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = train.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count(F.lit(1))).first()
     n_train = bounds[4]
-    queries = test.select(F.col(key).alias("_q"), F.col(x).alias("_qx"), F.col(y).alias("_qy"))
+    queries = materialize(test.select(F.col(key), F.col(x), F.col(y)), "knn-queries").select(F.col(key).alias("_q"), F.col(x).alias("_qx"), F.col(y).alias("_qy"))
     if not n_train:
         train.unpersist()
         return literal_rows(spark, [], f"query {test.schema[key].dataType.simpleString()}, rank int, "
@@ -61,8 +73,7 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     ys = [v for v in (bounds[2], bounds[3], qb[2], qb[3]) if v is not None]
     extent = max(max(xs) - min(xs), max(ys) - min(ys), 1e-9)
     if start_cell is None:
-        # About k training points per cell on average.
-        start_cell = max(extent * math.sqrt(k / max(n_train, 1)), extent / 4096.0)
+        start_cell = _start_cell(train, x, y, k, n_train, extent)
     cell = start_cell
     pending = queries
     parts = []
@@ -88,24 +99,25 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
             # row_number <= k lets Spark keep k rows per query in each map task before the shuffle.
             ranked = pairs.withColumn(
                 "rank", F.row_number().over(Window.partitionBy("_q").orderBy("d2", "_n"))
-            ).where(F.col("rank") <= k).checkpoint()
+            ).where(F.col("rank") <= k)
+            ranked = materialize(ranked, "knn-candidates")
             status = ranked.groupBy("_q").agg(F.count(F.lit(1)).alias("c"), F.max("d2").alias("far"))
             if final:
                 done = status.select("_q")
             else:
                 done = status.where((F.col("c") == k) & (F.col("far") < F.lit(cell * cell))).select("_q")
             parts.append(ranked.join(done, "_q", "left_semi"))
-            pending = pending.join(done, "_q", "left_anti").checkpoint()
+            pending = materialize(pending.join(done, "_q", "left_anti"), "knn-pending")
             if final or pending.isEmpty():
                 break
             cell *= 2.0
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
-        return out.select(
+        return materialize(out.select(
             F.col("_q").alias("query"), F.col("rank").cast("int"), F.col("_n").alias("neighbour"),
             F.col("_p").alias(payload), "d2",
-        ).checkpoint()
+        ), "knn-neighbours")
     finally:
         train.unpersist()
 
