@@ -3,7 +3,10 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet
 tables ``fire_reports``, ``report_feed``, ``reporting_units`` and
 ``cause_codes``.  The work itself lives in the modules the jobs call, which
-take DataFrames and can run on any source.
+take DataFrames and can run on any source.  Jobs that publish tables (the
+typed and de-duplicated archive, parsed and quarantined feed lines, the
+merged archive, side tables of the model jobs, predictions and the chosen
+model) write them with ``plans.outputs.publish``.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.plans import clustering, feed, neighbors, reports, training
+from emberlens.plans.outputs import output_path, publish
 from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path
 from emberlens.streaming import archive_streams, feed_streams
 
@@ -24,11 +28,11 @@ def cause_frequency(spark, data_dir):
 
 
 def typed_fire_table(spark, data_dir):
-    return reports.typed_fire_table(_raw(spark, data_dir))
+    return publish(reports.typed_fire_table(_raw(spark, data_dir)), "typed_fire_table")
 
 
 def report_dedup(spark, data_dir):
-    return reports.report_dedup(_raw(spark, data_dir))
+    return publish(reports.report_dedup(_raw(spark, data_dir)), "fire_reports_dedup")
 
 
 def dataset_profile(spark, data_dir):
@@ -172,19 +176,29 @@ def complex_summary(spark, data_dir):
 
 
 def size_training_set(spark, data_dir):
-    return training.size_training_set(_raw(spark, data_dir)).rows
+    built = training.size_training_set(_raw(spark, data_dir))
+    publish(built.correlation, "size_feature_correlation")
+    return built.rows
 
 
 def cause_training_set(spark, data_dir):
-    return training.cause_training_set(_raw(spark, data_dir)).rows
+    built = training.cause_training_set(_raw(spark, data_dir))
+    publish(built.cause_frequency, "cause_frequency")
+    publish(built.correlation, "cause_feature_correlation")
+    return built.rows
 
 
 def size_prediction(spark, data_dir):
-    return training.size_prediction(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    publish(reports.size_feature_correlation(raw), "size_feature_correlation")
+    return training.size_prediction(raw)
 
 
 def cause_prediction(spark, data_dir):
-    return training.cause_prediction(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    publish(reports.cause_frequency(raw), "cause_frequency")
+    publish(reports.cause_feature_correlation(raw), "cause_feature_correlation")
+    return training.cause_prediction(raw)
 
 
 def decision_tree(spark, data_dir):
@@ -208,7 +222,9 @@ def duration_prediction(spark, data_dir):
 
 
 def model_selection(spark, data_dir):
-    return training.model_selection(_raw(spark, data_dir)).table
+    selection = training.model_selection(_raw(spark, data_dir))
+    selection.best_model.write().overwrite().save(output_path(selection.table, "cause_model"))
+    return selection.table
 
 
 def keyed_split(spark, data_dir):
@@ -228,7 +244,9 @@ def geo_elbow(spark, data_dir):
 
 
 def geo_clusters(spark, data_dir):
-    return clustering.geo_clusters(_raw(spark, data_dir)).points
+    result = clustering.geo_clusters(_raw(spark, data_dir))
+    publish(result.centres, "geo_cluster_centres")
+    return result.points
 
 
 def hotspot_ranking(spark, data_dir):
@@ -256,7 +274,9 @@ def approx_knn_classify(spark, data_dir):
 
 
 def feed_csv_ingest(spark, data_dir):
-    return feed.feed_csv_ingest(report_feed(spark, data_dir))
+    lines = report_feed(spark, data_dir)
+    publish(feed.feed_quarantine(lines), "feed_quarantine")
+    return publish(feed.feed_csv_ingest(lines), "feed_rows")
 
 
 def feed_quarantine(spark, data_dir):
@@ -264,7 +284,9 @@ def feed_quarantine(spark, data_dir):
 
 
 def feed_upsert(spark, data_dir):
-    return feed.feed_upsert(_raw(spark, data_dir), report_feed(spark, data_dir))
+    lines = report_feed(spark, data_dir)
+    publish(feed.feed_quarantine(lines), "feed_quarantine")
+    return publish(feed.feed_upsert(_raw(spark, data_dir), lines), "fire_reports_merged")
 
 
 def feed_lateness(spark, data_dir):
@@ -273,7 +295,8 @@ def feed_lateness(spark, data_dir):
 
 def score_new_reports(spark, data_dir):
     raw = _raw(spark, data_dir)
-    return training.score_new_reports(raw, feed.new_fires(raw, report_feed(spark, data_dir)))
+    predictions = training.score_new_reports(raw, feed.new_fires(raw, report_feed(spark, data_dir)))
+    return publish(predictions, "new_report_causes")
 
 
 def stream_yearly_counts(spark, data_dir):
