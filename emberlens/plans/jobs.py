@@ -317,3 +317,11 @@ def stream_state_counts(spark, data_dir):
 
 def feed_stream_upsert(spark, data_dir):
     return feed_streams.feed_stream_upsert(spark, _raw(spark, data_dir), table_path(data_dir, "report_feed"))
+
+
+def cause_by_area(spark, data_dir):
+    return reports.cause_by_area(_raw(spark, data_dir), reporting_units(spark, data_dir))
+
+
+def recurring_cells(spark, data_dir):
+    return reports.recurring_cells(_raw(spark, data_dir))

@@ -622,3 +622,44 @@ def cluster_input(raw: DataFrame) -> DataFrame:
         doy_duration().alias("duration"),
     )
     return typed.na.drop()
+
+
+def cause_by_area(raw: DataFrame, units: DataFrame) -> DataFrame:
+    """Fires and acres per cause code within each geographic area.
+
+    Records join the unit register on the reporting unit; unmatched records
+    fall under a null area.  ``acre_share`` is the cause's share of the
+    area's acres and ``rank`` orders causes by acres within the area.
+    """
+    joined = _with_units(raw, units, "stat_cause_code", "fire_size")
+    grouped = joined.groupBy("geographic_area", to_int("stat_cause_code").alias("cause_code")).agg(
+        _fires().alias("fires"), exact_sum_or_zero(num_decimal("fire_size")).alias("acres")
+    )
+    area = Window.partitionBy("geographic_area")
+    return grouped.select(
+        "geographic_area", "cause_code", "fires", "acres",
+        (F.col("acres") / F.sum("acres").over(area)).alias("acre_share"),
+        F.rank().over(area.orderBy(F.desc("acres"))).cast("int").alias("rank"),
+    )
+
+
+def recurring_cells(raw: DataFrame, cell: float = 1.0) -> DataFrame:
+    """One-degree cells that burn year after year.
+
+    Per occupied cell: fires, the number of distinct discovery years with a
+    fire, and the first and last such year.  Records without a parseable
+    location or year are left out.
+    """
+    rec = records(raw, "latitude", "longitude", "fire_year")
+    lat, lon = num("latitude"), num("longitude")
+    typed = rec.select(
+        F.floor(lat / F.lit(cell)).cast("int").alias("lat_cell"),
+        F.floor(lon / F.lit(cell)).cast("int").alias("lon_cell"),
+        to_int("fire_year").alias("year"),
+    ).where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull() & F.col("year").isNotNull())
+    return typed.groupBy("lat_cell", "lon_cell").agg(
+        _fires().alias("fires"),
+        F.count_distinct("year").alias("years_with_fires"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
