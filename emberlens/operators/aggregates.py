@@ -112,22 +112,23 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int, count: str = "coun
     last bin.  When all values are equal, every value is in bin 1 and ``w`` is 0.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = values.agg(F.min("v").alias("lo_all"), F.max("v").alias("hi_all")).withColumn(
-        "w", (F.col("hi_all") - F.col("lo_all")) / F.lit(bins)
-    )
-    b = F.when(F.col("w") > 0, F.floor((F.col("v") - F.col("lo_all")) / F.col("w")) + 1).otherwise(F.lit(1))
-    counted = (
-        values.crossJoin(F.broadcast(bounds))
-        .select(F.least(F.lit(bins), b).cast("int").alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias(count))
+    # The two bounds are the only values that reach the driver.
+    lo_all, hi_all = values.agg(F.min("v"), F.max("v")).first()
+    spark = df.sparkSession
+    if lo_all is None:
+        frame = spark.range(1, bins + 1).select(
+            F.col("id").alias("bin"), F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi")
+        )
+        return frame.select(F.col("bin").cast("int"), "lo", "hi", F.lit(0).cast("long").alias(count))
+    lo, w = F.lit(lo_all), (F.lit(hi_all) - F.lit(lo_all)) / F.lit(bins)
+    b = F.when(w > 0, F.floor((F.col("v") - lo) / w) + 1).otherwise(F.lit(1))
+    counted = values.select(F.least(F.lit(bins), b).cast("int").alias("bin")).groupBy("bin").agg(
+        F.count(F.lit(1)).alias(count)
     )
-    frame = bounds.select(
-        F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo_all", "w"
-    ).select(
-        "bin",
-        (F.col("lo_all") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
-        (F.col("lo_all") + F.col("bin") * F.col("w")).alias("hi"),
+    frame = spark.range(1, bins + 1).select(
+        F.col("id").alias("bin"),
+        (lo + (F.col("id") - 1) * w).alias("lo"),
+        (lo + F.col("id") * w).alias("hi"),
     )
     return frame.join(counted, "bin", "left").select(
         F.col("bin").cast("int"), "lo", "hi", F.coalesce(F.col(count), F.lit(0)).cast("long").alias(count)

@@ -114,9 +114,10 @@ def yearly_trend(raw: DataFrame) -> DataFrame:
     """Fires and acres per year (empty years as 0), change and least-squares slope."""
     counts = _year_counts(raw)
     dense = fill_series(counts, "year", F.min("year"), F.max("year"), {"fires": 0, "acres": 0.0})
-    slope = dense.agg(least_squares_slope(F.col("year"), F.col("fires")).alias("slope"))
+    # One number per span of years, applied as a literal.
+    slope = dense.agg(least_squares_slope(F.col("year"), F.col("fires"))).first()[0]
     order = Window.orderBy("year")
-    return dense.crossJoin(F.broadcast(slope)).select(
+    return dense.withColumn("slope", F.lit(slope).cast("double")).select(
         F.col("year").cast("int"),
         F.col("fires").cast("long"),
         (F.col("fires") - F.lag("fires").over(order)).cast("long").alias("change"),
@@ -359,19 +360,21 @@ def state_trend(raw: DataFrame) -> DataFrame:
     """
     rec = records(raw, "state", "fire_year").withColumn("year", to_int("fire_year")).where(F.col("year").isNotNull())
     per_year = rec.groupBy("state", "year").agg(_fires().alias("fires"))
-    span = rec.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    lo_year, hi_year = rec.agg(F.min("year"), F.max("year")).first()
     per_state = per_year.groupBy("state").agg(
         F.sum("fires").alias("fires"),
         F.sum(F.col("year").cast("long") * F.col("fires")).cast("decimal(38,0)").alias("sxy"),
     )
-    n = (F.col("hi") - F.col("lo") + 1).cast("decimal(38,0)")
-    lo, hi = F.col("lo").cast("decimal(38,0)"), F.col("hi").cast("decimal(38,0)")
+    if lo_year is None:
+        lo_year = hi_year = 0
+    n = F.lit(hi_year - lo_year + 1).cast("decimal(38,0)")
+    lo, hi = F.lit(lo_year).cast("decimal(38,0)"), F.lit(hi_year).cast("decimal(38,0)")
     sx = (lo + hi) * n / 2
     sxx = (hi * (hi + 1) * (2 * hi + 1) - (lo - 1) * lo * (2 * lo - 1)) / 6
     sy = F.col("fires").cast("decimal(38,0)")
     numerator = (n * F.col("sxy") - sx * sy).cast("double")
     denominator = (n * sxx - sx * sx).cast("double")
-    return per_state.crossJoin(F.broadcast(span)).select(
+    return per_state.select(
         "state",
         n.cast("int").alias("years"),
         F.col("fires").cast("long"),
