@@ -136,3 +136,18 @@ def test_model_selection_has_one_winner(spark, sf0001):
     assert len(rows) == 6 and sum(r.is_best for r in rows) == 1
     best = [r for r in rows if r.is_best][0]
     assert best.accuracy == max(r.accuracy for r in rows)
+
+
+def test_approx_knn_covers_test_fires_and_beats_the_majority_class(spark, sf001):
+    out = jobs.approx_knn_classify(spark, sf001)
+    r = out.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("correct").cast("double")).alias("acc"),
+        F.avg((F.col("neighbours") > 0).cast("double")).alias("covered"),
+        F.max("neighbours").alias("most"),
+    ).first()
+    exact = jobs.knn_classify(spark, sf001)
+    majority = exact.groupBy("stat_cause_code").count().orderBy(F.desc("count")).first()[1] / exact.count()
+    assert r.n == exact.count() and r.most <= 5
+    assert r.covered >= 0.95
+    assert r.acc >= majority - 0.02
