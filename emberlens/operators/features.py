@@ -41,14 +41,26 @@ def fit_encoding(df: DataFrame, categorical: Sequence[str], continuous: Sequence
     return Pipeline(stages=encoding_stages(categorical, continuous, label)).fit(df)
 
 
+def is_label_stage(stage) -> bool:
+    return stage.hasParam("outputCol") and stage.isDefined("outputCol") and stage.getOutputCol() == "label"
+
+
 def label_values(model: PipelineModel) -> list[str]:
     """Label vocabulary of a fitted encoding, index order."""
     for stage in model.stages:
-        if getattr(stage, "getOutputCol", None) and stage.hasParam("outputCol") and stage.getOutputCol() == "label":
+        if is_label_stage(stage):
             return list(stage.labels)
     raise ValueError("encoding has no label indexer")
 
 
+def category_values(model: PipelineModel, col: str) -> list[str]:
+    """Vocabulary of categorical column ``col`` in a fitted encoding, index order."""
+    for stage in model.stages:
+        if stage.hasParam("outputCols") and stage.isDefined("outputCols") and f"{col}Index" in stage.getOutputCols():
+            return list(stage.labelsArray[stage.getOutputCols().index(f"{col}Index")])
+    raise ValueError(f"encoding has no indexer for {col}")
+
+
 def as_array(df: DataFrame, col: str = "features") -> DataFrame:
     """Replace a vector column by an array<double> column of the same name."""
     return df.withColumn(col, vector_to_array(F.col(col)))

@@ -29,7 +29,6 @@ from emberlens.functions.parsing import (
 from emberlens.operators.aggregates import (
     correlation_matrix,
     equal_width_histogram,
-    exact_sum,
     exact_sum_or_zero,
     fill_series,
     frequency_ranking,

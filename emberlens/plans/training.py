@@ -16,14 +16,21 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberlens.functions.parsing import blank, doy_duration, num, to_float, to_int
 from emberlens.operators.aggregates import frequency_ranking
 from emberlens.operators.frames import literal_rows
-from emberlens.operators.features import as_array, encoding_stages, fit_encoding
+from emberlens.operators.features import (
+    is_label_stage,
+    as_array,
+    category_values,
+    encoding_stages,
+    fit_encoding,
+    label_values,
+)
 from emberlens.operators.models import (
     CLASSIFICATION_SCHEMA,
     SEED,
@@ -31,7 +38,6 @@ from emberlens.operators.models import (
     classification_metrics,
     forest,
     forest_regressor,
-    majority_label,
     one_row,
     tree,
 )
@@ -330,20 +336,13 @@ def score_new_reports(raw: DataFrame, new_fires: DataFrame) -> DataFrame:
         model = forest().fit(train)
     finally:
         train.unpersist()
-    codes = None
-    for stage in encoding.stages:
-        if stage.hasParam("outputCol") and stage.getOutputCol() == "label":
-            codes = [int(v) for v in stage.labels]
-    seen_classes = None
-    for stage in encoding.stages:
-        if stage.hasParam("outputCols") and stage.isSet("outputCols") and "fire_size_classIndex" in stage.getOutputCols():
-            seen_classes = list(stage.labelsArray[0])
+    codes = [int(v) for v in label_values(encoding)]
+    seen_classes = category_values(encoding, "fire_size_class")
     candidates = new_fires.select(
         F.col("objectid").cast("long").alias("objectid"),
         F.col("fire_size_class"),
         to_float("latitude").alias("latitude"),
         to_float("longitude").alias("longitude"),
-        F.lit("0").alias("stat_cause_code"),
     ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("fire_size_class").isin(seen_classes))
     scored = model.transform(_apply_without_label(encoding, candidates))
     prob = vector_to_array("probability")
@@ -359,7 +358,7 @@ def _apply_without_label(encoding, df: DataFrame) -> DataFrame:
     """Run a fitted encoding's feature stages only (no label indexer)."""
     out = df
     for stage in encoding.stages:
-        if stage.hasParam("outputCol") and stage.isDefined("outputCol") and stage.getOutputCol() == "label":
+        if is_label_stage(stage):
             continue
         out = stage.transform(out)
     return out
