@@ -1,10 +1,10 @@
 """Training sets and held-out evaluations for the fire size, cause and
 containment models.
 
-The size and cause training sets follow the original analysis step by step:
-rows incomplete in the chosen raw columns are dropped, text is cast, rows made
-null by a cast are dropped, categories are indexed by frequency and one-hot
-encoded, and the numeric columns are appended unscaled.  Splits and folds are
+The size and cause training sets are built in a fixed order, which decides
+which rows survive: rows incomplete in the chosen raw columns are dropped,
+text is cast, rows made null by a cast are dropped, categories are indexed by
+frequency and one-hot encoded, and the numeric columns are appended unscaled.  Splits and folds are
 keyed by objectid, so every layout gives the same sides.
 """
 
