@@ -75,16 +75,19 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     if start_cell is None:
         start_cell = _start_cell(train, x, y, k, n_train, extent)
     cell = start_cell
-    pending = queries
+    # _need: the smallest cell width at which a query is searched next.
+    pending = queries.withColumn("_need", F.lit(0.0))
     parts = []
     try:
         while True:
             final = cell >= extent
+            active = pending.where(F.col("_need") <= F.lit(cell)) if not final else pending
+            waiting = pending.where(F.col("_need") > F.lit(cell)) if not final else None
             cells = train.select(
                 F.floor(F.col(x) / cell).cast("long").alias("_cx"), F.floor(F.col(y) / cell).cast("long").alias("_cy"),
                 F.col(key).alias("_n"), F.col(x).alias("_nx"), F.col(y).alias("_ny"), F.col(payload).alias("_p"),
             )
-            block = pending.select(
+            block = active.select(
                 "_q", "_qx", "_qy",
                 F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _OFFSETS])).alias("_o"),
             ).select(
@@ -107,10 +110,21 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
             else:
                 done = status.where((F.col("c") == k) & (F.col("far") < F.lit(cell * cell))).select("_q")
             parts.append(ranked.join(done, "_q", "left_semi"))
-            pending = materialize(pending.join(done, "_q", "left_anti"), "knn-pending")
-            if final or pending.isEmpty():
+            if final:
+                break
+            # A query with k candidates has all its neighbours within the k-th
+            # candidate distance, so it next needs a cell wider than that.
+            unsettled = active.join(done, "_q", "left_anti").join(status, "_q", "left").select(
+                "_q", "_qx", "_qy",
+                F.when(F.col("c") == k, F.greatest(F.lit(2.0 * cell), F.sqrt("far") * F.lit(1.0 + 1e-9)))
+                .otherwise(F.lit(2.0 * cell)).alias("_need"),
+            )
+            pending = materialize(waiting.unionByName(unsettled), "knn-pending")
+            left, nearest_need = pending.agg(F.count(F.lit(1)), F.min("_need")).first()
+            if not left:
                 break
-            cell *= 2.0
+            # Skip widths no pending query is due at.
+            cell = max(2.0 * cell, nearest_need)
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
