@@ -5,9 +5,11 @@ cross join.  Training points are bucketed into square cells; each query
 point is joined with the 3 x 3 block of cells around it.  Any point outside
 that block is at least one cell width away, so a query whose k-th candidate
 is strictly closer than the cell width is settled exactly.  Unsettled
-queries retry with cells twice as wide; once a cell spans the whole extent
-of the data the block holds every point, so the search always finishes with
-the exact answer.  Exact coordinate duplicates in the training data are
+queries retry with wider cells: twice as wide, or at once wider than their
+k-th candidate distance when they already have k candidates (every true
+neighbour lies within it).  Once a cell spans the whole extent of the data
+the block holds every point, so the search always finishes with the exact
+answer.  Exact coordinate duplicates in the training data are
 thinned to the k lowest keys per coordinate first, because no query can
 prefer a higher key at the same place; this bounds the work a pile of
 identical points can cause.
