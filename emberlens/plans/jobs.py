@@ -325,3 +325,11 @@ def cause_by_area(spark, data_dir):
 
 def recurring_cells(spark, data_dir):
     return reports.recurring_cells(_raw(spark, data_dir))
+
+
+def size_class_trend(spark, data_dir):
+    return reports.size_class_trend(_raw(spark, data_dir))
+
+
+def cause_hour_profile(spark, data_dir):
+    return reports.cause_hour_profile(_raw(spark, data_dir))

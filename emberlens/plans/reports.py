@@ -665,3 +665,37 @@ def recurring_cells(raw: DataFrame, cell: float = 1.0) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+
+
+def size_class_trend(raw: DataFrame) -> DataFrame:
+    """Fires and acres per size class per year, with the class's share of the year's fires.
+
+    Shows whether large fires are becoming a bigger part of each year.
+    Records without an integer year are left out.
+    """
+    rec = records(raw, "fire_year", "fire_size_class", "fire_size")
+    typed = rec.select(to_int("fire_year").alias("year"), "fire_size_class", num_decimal("fire_size").alias("size")).where(
+        F.col("year").isNotNull()
+    )
+    grouped = typed.groupBy("year", "fire_size_class").agg(
+        _fires().alias("fires"), exact_sum_or_zero(F.col("size")).alias("acres")
+    )
+    return with_share_and_rank(grouped, "fires", rank_col=None, partition_by=["year"]).select(
+        "year", "fire_size_class", "fires", "acres", "share"
+    )
+
+
+def cause_hour_profile(raw: DataFrame) -> DataFrame:
+    """Fires per cause code and hour of discovery, with the hour's share of the cause's timed fires.
+
+    Lightning and human causes peak at different times of day.  Records
+    without a valid discovery time are left out; a null cause code is its own group.
+    """
+    rec = records(raw, "stat_cause_code", "discovery_time")
+    typed = rec.select(to_int("stat_cause_code").alias("cause_code"), hhmm_hour("discovery_time").alias("hour")).where(
+        F.col("hour").isNotNull()
+    )
+    grouped = typed.groupBy("cause_code", "hour").agg(_fires().alias("fires"))
+    return with_share_and_rank(grouped, "fires", rank_col=None, partition_by=["cause_code"]).select(
+        "cause_code", "hour", "fires", "share"
+    )
