@@ -49,7 +49,8 @@ def with_share_and_rank(
     total = Window.partitionBy(*partition_by)
     out = df
     if share_col:
-        out = out.withColumn(share_col, F.col(count_col) / F.sum(count_col).over(total))
+        # try_divide: a group set whose counts are all zero gets a null share, not an error.
+        out = out.withColumn(share_col, F.try_divide(F.col(count_col), F.sum(count_col).over(total)))
     if rank_col:
         order = total.orderBy(F.desc(rank_by or count_col))
         out = out.withColumn(rank_col, F.rank().over(order).cast("int"))

@@ -507,7 +507,7 @@ def owner_acres(raw: DataFrame) -> DataFrame:
     total = Window.partitionBy()
     return grouped.select(
         "owner", "fires", "acres",
-        (F.col("acres") / F.sum("acres").over(total)).alias("acre_share"),
+        F.try_divide(F.col("acres"), F.sum("acres").over(total)).alias("acre_share"),
         F.rank().over(total.orderBy(F.desc("acres"))).cast("int").alias("rank"),
     )
 
@@ -640,7 +640,7 @@ def cause_by_area(raw: DataFrame, units: DataFrame) -> DataFrame:
     area = Window.partitionBy("geographic_area")
     return grouped.select(
         "geographic_area", "cause_code", "fires", "acres",
-        (F.col("acres") / F.sum("acres").over(area)).alias("acre_share"),
+        F.try_divide(F.col("acres"), F.sum("acres").over(area)).alias("acre_share"),
         F.rank().over(area.orderBy(F.desc("acres"))).cast("int").alias("rank"),
     )
 
