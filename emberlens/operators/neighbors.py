@@ -14,8 +14,7 @@ thinned to the k lowest keys per coordinate first, because no query can
 prefer a higher key at the same place; this bounds the work a pile of
 identical points can cause.
 
-``lsh_knn`` is the approximate variant for wide feature vectors, built on
-MLlib's bucketed random projection LSH.
+``majority_vote`` turns neighbour lists into a predicted label.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,24 +142,3 @@ def majority_vote(neighbours: DataFrame, payload: str = "label") -> DataFrame:
     return votes.groupBy("query").agg(
         F.min_by(payload, F.struct(-F.col("votes"), F.col(payload))).alias("predicted")
     )
-
-
-def lsh_knn(train: DataFrame, test: DataFrame, k: int, features: str = "features", key: str = "key",
-            payload: str = "label", bucket_length: float = 1.0, tables: int = 4, radius: float = 2.0,
-            seed: int = 2018) -> DataFrame:
-    """Approximate k nearest neighbours by random-projection LSH.
-
-    Candidate pairs share a hash bucket in at least one table and lie within
-    ``radius``; the k closest candidates per query are kept.  Queries with no
-    candidate get no neighbours.  Returns ``(query, rank, neighbour, payload, distance)``.
-    """
-    lsh = BucketedRandomProjectionLSH(inputCol=features, outputCol="_hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    model = lsh.fit(train)
-    joined = model.approxSimilarityJoin(
-        test.select(F.col(key).alias("_q"), features), train.select(F.col(key).alias("_n"), payload, features),
-        radius, distCol="distance",
-    ).select(F.col("datasetA._q").alias("query"), F.col("datasetB._n").alias("neighbour"),
-             F.col(f"datasetB.{payload}").alias(payload), "distance")
-    ranked = joined.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour")))
-    return ranked.where(F.col("rank") <= k).select("query", F.col("rank").cast("int"), "neighbour", payload, "distance")

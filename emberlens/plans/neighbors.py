@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.parsing import num, to_float, to_int
-from emberlens.operators.neighbors import grid_knn, lsh_knn, majority_vote
+from emberlens.operators.neighbors import grid_knn, majority_vote
 from emberlens.sources.archive import records
 
 
@@ -42,13 +43,17 @@ def knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015) -> DataFrame
     )
 
 
-def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015) -> DataFrame:
+def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015, candidates_per_neighbour: int = 4) -> DataFrame:
     """Approximate k-nearest-neighbour cause vote over wide, standardised feature vectors.
 
     Features: location, discovery day of year (as a point on the annual
-    circle), year, log size and one-hot state and size class, standardised
-    so each carries comparable weight.  Neighbours come from random
-    projection LSH, so a fire may get fewer than ``k`` neighbours or none;
+    circle), year, log size and one-hot state and size class, each
+    standardised.  Candidates come from the exact grid search on the two
+    leading principal components of those features
+    (``candidates_per_neighbour * k`` per fire); they are re-ranked by the
+    full-dimensional distance and the ``k`` closest vote.  The projection is
+    what makes the search approximate; the work per fire stays bounded by the
+    grid search, with no all-pairs comparison inside dense regions.
     ``neighbours`` reports how many voted.
     """
     rec = records(raw, "latitude", "longitude", "stat_cause_code", "fire_year", "discovery_doy", "fire_size",
@@ -72,15 +77,29 @@ def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015) -> Da
         VectorAssembler(inputCols=["lat", "lon", "doy_sin", "doy_cos", "year", "log_size", "state_v", "class_v"],
                         outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
+        PCA(k=2, inputCol="features", outputCol="plane"),
     ])
     train_rows = typed.where(F.col("year") < test_year)
     model = pipeline.fit(train_rows)
-    train = model.transform(train_rows).select("key", "label", "features")
-    test = model.transform(typed.where(F.col("year") == test_year)).select("key", "label", "features")
-    neighbours = lsh_knn(train, test.select("key", "features"), k, bucket_length=2.0, tables=4, radius=4.0)
-    votes = majority_vote(neighbours).join(
-        neighbours.groupBy("query").agg(F.count(F.lit(1)).alias("neighbours")), "query"
+    plane = vector_to_array("plane")
+    train = model.transform(train_rows).select("key", "label", vector_to_array("features").alias("f"),
+                                               plane[0].alias("x"), plane[1].alias("y"))
+    test = model.transform(typed.where(F.col("year") == test_year)).select(
+        "key", "label", vector_to_array("features").alias("f"), plane[0].alias("x"), plane[1].alias("y"))
+    shortlist = grid_knn(train.select("key", "x", "y", "label"), test.select("key", "x", "y"),
+                         k * candidates_per_neighbour)
+    distance = F.aggregate(
+        F.zip_with(F.col("qf"), F.col("nf"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
     )
+    scored = (
+        shortlist.join(test.select(F.col("key").alias("query"), F.col("f").alias("qf")), "query")
+        .join(train.select(F.col("key").alias("neighbour"), F.col("f").alias("nf")), "neighbour")
+        .select("query", "neighbour", "label", distance.alias("d2"))
+    )
+    top = scored.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("d2", "neighbour"))).where(
+        F.col("rank") <= k
+    )
+    votes = majority_vote(top).join(top.groupBy("query").agg(F.count(F.lit(1)).alias("neighbours")), "query")
     return test.join(votes, test["key"] == votes["query"], "left").select(
         F.col("key").alias("objectid"), F.col("label").alias("stat_cause_code"),
         F.col("predicted").cast("int").alias("predicted_cause"),
