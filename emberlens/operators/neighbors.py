@@ -38,15 +38,17 @@ def _thin_duplicates(train: DataFrame, x: str, y: str, key: str, k: int) -> Data
 
 
 def _start_cell(train: DataFrame, x: str, y: str, k: int, n_train: int, extent: float) -> float:
-    """First cell width: about 2k training points per occupied cell.
+    """First cell width: a quarter of the width holding about 2k training points per occupied cell.
 
     Fires cluster, so the density is measured on the occupied cells of a
-    fine grid (one aggregation) rather than on the bounding box.
+    fine grid (one aggregation) rather than on the bounding box.  Starting
+    finer than the average keeps dense areas cheap (candidate pairs shrink
+    with the square of the width); sparse queries move up a level or two.
     """
     fine = extent / 1024.0
     occupied = train.select(F.floor(F.col(x) / fine).alias("a"), F.floor(F.col(y) / fine).alias("b")).distinct().count()
     per_cell = n_train / max(occupied, 1)
-    return max(fine * math.sqrt(2.0 * k / per_cell), extent / 65536.0)
+    return max(fine * math.sqrt(2.0 * k / per_cell) / 4.0, extent / 65536.0)
 
 
 def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "y", key: str = "key",
