@@ -2,7 +2,9 @@
 
 ``grid_knn`` is exact k-nearest-neighbour search in two dimensions without a
 cross join.  Training points are bucketed into square cells; each query
-point is joined with the 3 x 3 block of cells around it.  Any point outside
+point is joined with the 3 x 3 block of cells around it.  Each query starts
+at a width set by the training density around it, so queries inside dense
+clusters search small cells.  Any point outside
 that block is at least one cell width away, so a query whose k-th candidate
 is strictly closer than the cell width is settled exactly.  Unsettled
 queries retry with wider cells: twice as wide, or at once wider than their
@@ -37,18 +39,25 @@ def _thin_duplicates(train: DataFrame, x: str, y: str, key: str, k: int) -> Data
     return train.withColumn("_dup", F.row_number().over(order)).where(F.col("_dup") <= k).drop("_dup")
 
 
-def _start_cell(train: DataFrame, x: str, y: str, k: int, n_train: int, extent: float) -> float:
-    """First cell width: a quarter of the width holding about 2k training points per occupied cell.
+def _local_start(train: DataFrame, queries: DataFrame, x: str, y: str, k: int, extent: float) -> DataFrame:
+    """Give each query a first cell width from the training density around it.
 
-    Fires cluster, so the density is measured on the occupied cells of a
-    fine grid (one aggregation) rather than on the bounding box.  Starting
-    finer than the average keeps dense areas cheap (candidate pairs shrink
-    with the square of the width); sparse queries move up a level or two.
+    Training points are counted on a fine grid (one aggregation, one row per
+    occupied cell).  A query whose fine cell holds ``c`` points starts at the
+    width where its cell would hold about k / 2 points, so queries inside
+    dense clusters search tiny cells and meet few candidates, while queries
+    in sparse areas start wide.  Widths stay between extent / 65536 and the extent.
     """
     fine = extent / 1024.0
-    occupied = train.select(F.floor(F.col(x) / fine).alias("a"), F.floor(F.col(y) / fine).alias("b")).distinct().count()
-    per_cell = n_train / max(occupied, 1)
-    return max(fine * math.sqrt(2.0 * k / per_cell) / 4.0, extent / 65536.0)
+    density = train.groupBy(
+        F.floor(F.col(x) / fine).alias("_fx"), F.floor(F.col(y) / fine).alias("_fy")
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    located = queries.withColumn("_fx", F.floor(F.col("_qx") / fine)).withColumn("_fy", F.floor(F.col("_qy") / fine))
+    need = F.lit(fine) * F.sqrt(F.lit(k / 2.0) / F.greatest(F.coalesce(F.col("_c"), F.lit(0)), F.lit(1)))
+    return located.join(density, ["_fx", "_fy"], "left").select(
+        "_q", "_qx", "_qy",
+        F.least(F.lit(extent), F.greatest(F.lit(extent / 65536.0), need)).alias("_need"),
+    )
 
 
 def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "y", key: str = "key",
@@ -74,11 +83,13 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
     xs = [v for v in (bounds[0], bounds[1], qb[0], qb[1]) if v is not None]
     ys = [v for v in (bounds[2], bounds[3], qb[2], qb[3]) if v is not None]
     extent = max(max(xs) - min(xs), max(ys) - min(ys), 1e-9)
-    if start_cell is None:
-        start_cell = _start_cell(train, x, y, k, n_train, extent)
-    cell = start_cell
     # _need: the smallest cell width at which a query is searched next.
-    pending = queries.withColumn("_need", F.lit(0.0))
+    if start_cell is None:
+        pending = materialize(_local_start(train, queries, x, y, k, extent), "knn-pending")
+        cell = pending.agg(F.min("_need")).first()[0]
+    else:
+        pending = queries.withColumn("_need", F.lit(float(start_cell)))
+        cell = float(start_cell)
     parts = []
     try:
         while True:
