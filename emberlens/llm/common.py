@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +58,23 @@ def unit_draw(key: Column) -> Column:
     return (F.shiftrightunsigned(key, 11).cast("double") + 1) / F.lit(float(1 << 53))
 
 
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers need it for functions that run there."""
+    context = spark.sparkContext
+    if context.applicationId in _shared_with:
+        return
+    package = Path(__file__).resolve().parent.parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="package-"), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in package.rglob("*.py"):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
+    _shared_with.add(context.applicationId)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Run a block under ``settings`` and put the session's own values back."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.llm import exact_dedup, license_scan, mixing, quality_rules, sharding
+from emberlens.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality_rules, sharding, token_counts
 from emberlens.llm.common import table
 
 
@@ -32,3 +34,18 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which row of equal texts each document gives way to."""
     return exact_dedup.find_copies(table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in sequences of at most 4096."""
+    return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.group_near_copies(table(spark, folder, "documents"))
