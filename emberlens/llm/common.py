@@ -58,6 +58,18 @@ def unit_draw(key: Column) -> Column:
     return (F.shiftrightunsigned(key, 11).cast("double") + 1) / F.lit(float(1 << 53))
 
 
+def drop_keyed(docs: DataFrame, fates: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is to go, and with one of each that repeats.
+
+    ``fates`` has ``fate`` (a key) and ``kept`` for the keys that go or repeat.
+    Only rows of repeated keys are shuffled to find one of each.
+    """
+    once = docs.join(fates, docs[key] == fates["fate"], "left_anti")
+    repeated = fates.where("kept")
+    again = docs.join(repeated, docs[key] == repeated["fate"], "left_semi").dropDuplicates([key])
+    return once.unionByName(again).drop(key)
+
+
 _shared_with: set[str] = set()
 
 

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.common import SPACE, session_settings, unused, whole_text, write_table
+from emberlens.llm.common import SPACE, drop_keyed, session_settings, unused, whole_text, write_table
 from emberlens.operators.lineage import checkpoint_root
 
 STATE_ON_DISK = {
@@ -115,15 +115,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text one stays, whichever it is.
     """
-    digest, = unused(docs, "digest")
-    fates = find_copies(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    fates = fates.where("not kept or n > 1").select(F.col("doc_id").alias("fate_id"), F.col("text_sha256").alias("fate_text"), "kept")
-    marked = docs.withColumn(digest, F.sha2(normalised(), 256))
-
-    def same(fate: DataFrame) -> Column:
-        return marked["doc_id"].eqNullSafe(fate["fate_id"]) & (marked[digest] == fate["fate_text"])
-
-    repeated = fates.where("kept")
-    once = marked.join(fates, same(fates), "left_anti")
-    again = marked.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", digest])
-    return once.unionByName(again).drop(digest)
+    key, = unused(docs, "copy_key")
+    found = find_copies(docs).withColumn("fate", F.sha2(F.concat_ws(" ", "text_sha256", "doc_id"), 256))
+    fates = found.groupBy("fate").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1")
+    keyed = docs.withColumn(key, F.sha2(F.concat_ws(" ", F.sha2(normalised(), 256), "doc_id"), 256))
+    return drop_keyed(keyed, fates, key)

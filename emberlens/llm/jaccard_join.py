@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.common import CAPITALS, SMALL, share_package, stored, whole_text
+from emberlens.llm.common import CAPITALS, SMALL, drop_keyed, share_package, stored, unused, whole_text
 from emberlens.llm.components import connected_components
 
 SHINGLE = 5
@@ -247,7 +247,7 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     lists = stored(_lists(only_text, frequent, buckets, size_boundary(list_length, percent), percent), "lists")
 
     # The texts of one document for each set in a list.
-    wanted = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi").where("doc_id is not null or set_id is not null")
+    wanted = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
     wanted = wanted.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("chosen")).select("chosen").distinct()
 
     def spell_out(batches):
@@ -281,3 +281,16 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     lowest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     some = grouped.where("n_shingles > 0").join(lowest, "component").select("doc_id", "n_shingles", "component_id")
     return some.unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies; all columns stay.
+
+    Rows without words are no copies of each other and stay.
+    """
+    key, = unused(docs, "copy_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = group_near_copies(keyed.select(F.col(key).alias("doc_id"), "text"))
+    fates = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("fate")).agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
+    return drop_keyed(keyed, fates.where("not kept or n > 1"), key)

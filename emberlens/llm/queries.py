@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberlens.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality_rules, sharding, token_counts
+from emberlens.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality_classifier, quality_rules, sharding, token_counts, url_filter
 from emberlens.llm.common import table
 
 
@@ -49,3 +50,16 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.group_near_copies(table(spark, folder, "documents"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed."""
+    return url_filter.judge_urls(table(spark, folder, "pages"))
+
+
+def grade_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; good ones are kept."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    grades = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(
+        (F.col("toxic") == 0) & (F.col("quality") == 1), 2).alias("grade"))
+    return quality_classifier.grade_texts(docs, quality_classifier.train(docs, grades, 3), wanted=2)
