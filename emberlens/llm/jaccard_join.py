@@ -15,7 +15,7 @@ only sets that are still in different components then are compared directly.
 
 from __future__ import annotations
 
-import re
+import functools
 from typing import Iterator
 
 import numpy as np
@@ -24,16 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.common import CAPITALS, SMALL, drop_keyed, share_package, stored, unused, whole_text
+from emberlens.llm.common import drop_keyed, share_package, stored, unused, whole_text
 from emberlens.llm.components import connected_components
 
 SHINGLE = 5
-SEPARATOR = re.compile("[ \t-\r]+")
-# Texts worked on at a time, and distinct words whose hashes a task remembers.
-BLOCK_CHARACTERS, REMEMBERED_WORDS = 2_000_000, 500_000
+# Bytes of text worked on at a time, if no single text is longer.
+BLOCK_BYTES = 2_000_000
 # Meeting one set in a list costs this much of writing one list entry.
 MEETING_COST = 0.05
-_hashes: dict[str, int] = {}
+# Each byte as it counts (A to Z as a to z), which bytes are white space, and an odd base with its inverse modulo 2**64.
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1)
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -41,27 +44,41 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_sets(texts: list[str]) -> list[np.ndarray]:
-    """Sorted distinct 64-bit shingle hashes of each (lower-cased) text; a text of fewer words is one shingle."""
-    words = [SEPARATOR.split(t.strip(" \t\n\v\f\r")) for t in texts]
-    if len(_hashes) > REMEMBERED_WORDS:
-        _hashes.clear()
-    flat = [w for ws in words for w in ws]
-    for w in {w for w in flat if w not in _hashes}:
-        _hashes[w] = xxhash.xxh64_intdigest(w)
-    numbers = np.fromiter(map(_hashes.__getitem__, flat), dtype=np.uint64, count=len(flat))
-    out, start = [], 0
-    for ws in words:
-        own = numbers[start:start + len(ws)]
-        start += len(ws)
-        if ws == [""]:
-            out.append(own[:0])
-            continue
-        n = max(1, len(ws) - SHINGLE + 1)
-        sums = np.full(n, len(ws) if len(ws) < SHINGLE else SHINGLE, dtype=np.uint64)
-        for k in range(min(SHINGLE, len(ws))):
-            sums = _mixed(sums + own[k:k + n])
-        out.append(np.unique(sums))
+@functools.lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2**64."""
+    bases = np.full((2, size), [[BASE], [INVERSE]], dtype=np.uint64)
+    bases[:, 0] = 1
+    return tuple(np.multiply.accumulate(bases, axis=1))
+
+
+def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each text's shingles; a text of fewer words is one shingle.
+
+    Words are hashed all at once, as differences of one running polynomial sum over the bytes.
+    """
+    whole = np.frombuffer(b" " + b" ".join(texts) + b" ", dtype=np.uint8)
+    powers, inverses = _powers(1 << max(22, int(len(whole)).bit_length()))
+    space = IS_SPACE[whole]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    sums = np.cumsum(LOWER[whole] * powers[:len(whole)])
+    words = _mixed((sums[ends - 1] - sums[starts - 1]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    windows = np.full(len(words), SHINGLE, dtype=np.uint64)
+    for k in range(min(SHINGLE, len(words))):
+        windows[:len(words) - k] = _mixed(windows[:len(words) - k] + words[k:])
+    edges = np.searchsorted(starts, np.cumsum([1] + [len(t) + 1 for t in texts]))
+    out = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        if b - a >= SHINGLE:
+            out.append(np.unique(windows[a:b - SHINGLE + 1]))
+        elif a < b:
+            short = np.array([b - a], dtype=np.uint64)
+            for k in range(a, b):
+                short = _mixed(short + words[k])
+            out.append(short)
+        else:
+            out.append(words[:0])
     return out
 
 
@@ -75,7 +92,7 @@ def _blocks(batches: Iterator[pd.DataFrame]):
         edges, size = [0], 0
         for i, text in enumerate(batch["text"]):
             size += len(text)
-            if size > BLOCK_CHARACTERS:
+            if size > BLOCK_BYTES:
                 edges.append(i + 1)
                 size = 0
         for a, b in zip(edges, [*edges[1:], len(batch)]):
@@ -203,8 +220,50 @@ def _lists(texts: DataFrame, frequent: np.ndarray, buckets: int, boundary: int,
     return met.groupBy("list_id", "set_id", "n").agg(F.min("place").alias("place"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a, b``) whose sets are similar enough."""
+def _outline(shingles: np.ndarray) -> bytes:
+    """2048 bits, each telling whether an odd number of shingles falls on it.
+
+    Outlines differ in no more bits than there are shingles in one set only.
+    """
+    odd = np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=2048) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a, b`` with sizes ``m, n``) without those whose outlines already differ too much."""
+    outlines = rows.select("set_id", "outline").dropDuplicates(["set_id"])
+    full = pairs.join(outlines.select(F.col("set_id").alias("a"), F.col("outline").alias("x")), "a")
+    full = full.join(outlines.select(F.col("set_id").alias("b"), F.col("outline").alias("y")), "b")
+
+    def compare(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), dtype=np.uint64).reshape(len(batch), -1) for c in "xy")
+            apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            yield batch.loc[apart * (100 + percent) <= (batch["m"] + batch["n"]) * (100 - percent), ["a", "b"]]
+
+    return full.select("a", "b", "m", "n", "x", "y").mapInPandas(compare, "a long, b long")
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` whose sets are similar enough."""
+    pairs = stored(_possible(pairs, rows, percent), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # A bitmap of fixed size tells each task which sets may be wanted; the joins below are exact.
+    words = 1 << 18
+    marks = np.zeros(words, dtype=np.uint64)
+    word = F.col("set_id").bitwiseAND(words - 1)
+    for row in wanted.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(shiftright(set_id, 18) & 63 as int)))").alias("bits")).collect():
+        marks[row["word"]] = np.uint64(row["bits"] & 0xFFFFFFFFFFFFFFFF)
+    known = texts.sparkSession.sparkContext.broadcast(marks)
+
+    def spell_out(batches):
+        for _, sets in _blocks(batches):
+            named = {_set_id(s): s for s in sets}
+            named = {i: s for i, s in named.items() if int(known.value[i & (words - 1)]) >> ((i >> 18) & 63) & 1}
+            yield pd.DataFrame({"set_id": list(named), "shingles": [s.tobytes() for s in named.values()]}).astype({"set_id": "int64"})
+
+    spelled = texts.select("text").mapInPandas(spell_out, "set_id long, shingles binary")
+    sets = stored(spelled.dropDuplicates(["set_id"]), "sets")
 
     def compare(batches):
         for batch in batches:
@@ -230,15 +289,15 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     copies of each other.  An empty table gives an empty result.
     """
     share_package(docs.sparkSession)
-    texts = docs.select("doc_id", F.translate(whole_text(), CAPITALS, SMALL).alias("text"))
+    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
 
     def summarise(batches):
         for part, sets in _blocks(batches):
             yield pd.DataFrame({"doc_id": part["doc_id"].array, "n_shingles": [len(s) for s in sets],
-                                "set_id": [_set_id(s) for s in sets]})
+                                "set_id": [_set_id(s) for s in sets], "outline": [_outline(s) for s in sets]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = stored(texts.mapInPandas(summarise, f"doc_id {kind}, n_shingles long, set_id long"), "shingle-sets")
+    rows = stored(texts.mapInPandas(summarise, f"doc_id {kind}, n_shingles long, set_id long, outline binary"), "shingle-sets")
     total = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     # A bucket's shingles fit a task; frequent ones are few enough for every task to hold.
     buckets, limit = max(1, total // 2_000_000, 1), max(16, total // 2_000_000)
@@ -246,17 +305,6 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     frequent, list_length = _frequent(only_text, buckets, limit)
     lists = stored(_lists(only_text, frequent, buckets, size_boundary(list_length, percent), percent), "lists")
 
-    # The texts of one document for each set in a list.
-    wanted = rows.join(lists.select("set_id").distinct(), "set_id", "left_semi")
-    wanted = wanted.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id"))["doc_id"].alias("chosen")).select("chosen").distinct()
-
-    def spell_out(batches):
-        for _, sets in _blocks(batches):
-            yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
-
-    chosen = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["chosen"]), "left_semi").select("text")
-    sets = stored(chosen.mapInPandas(spell_out, "set_id long, shingles binary").dropDuplicates(["set_id"]), "sets")
-
     # The set in most lists comes first: of near copies, that is the text they were made from.
     often = lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("often"))
     first = lists.join(often, "set_id").groupBy("list_id").agg(F.max(F.struct("often", "set_id", "n", "place")).alias("first"))
@@ -264,8 +312,8 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
     near = (F.col("place") <= F.col("n") - shared) & (F.col("other_place") <= F.col("m") - shared)
     stars = lists.join(first, "list_id").select(F.col("first.set_id").alias("a"), F.col("first.n").alias("m"), F.col("first.place").alias("other_place"), F.col("set_id").alias("b"), "n", "place")
-    stars = stars.where((F.col("a") != F.col("b")) & near).select("a", "b").distinct()
-    links = stored(_linked(stars, sets, percent), "links")
+    stars = stars.where((F.col("a") != F.col("b")) & near).select("a", "m", "b", "n").distinct()
+    links = stored(_linked(stars, rows, texts, percent), "links")
     parts = connected_components(links)
 
     labelled = lists.join(parts, lists["set_id"] == parts["node"], "left").select(
@@ -274,8 +322,8 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     open_lists = stored(labelled.join(mixed, "list_id", "left_semi"), "open-lists")
     other = open_lists.select("list_id", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("other_place"), F.col("component").alias("other"))
     rest = open_lists.join(other, "list_id").where((F.col("component") < F.col("other")) & near)
-    rest = rest.select(F.col("set_id").alias("a"), "b").distinct()
-    parts = connected_components(links.unionByName(_linked(rest, sets, percent)))
+    rest = rest.select(F.col("set_id").alias("a"), F.col("n"), "b", "m").distinct()
+    parts = connected_components(links.unionByName(_linked(rest, rows, texts, percent)))
 
     grouped = rows.join(parts, rows["set_id"] == parts["node"], "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -12,6 +12,8 @@ dissolved and their pieces meet those of other groups, until one group is left.
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import random
 import re
 import zlib
@@ -28,7 +30,7 @@ from emberlens.llm.common import share_package, stored, whole_text
 
 END = 1
 # Characters that are turned into ids at a time, and distinct words that a task remembers.
-BLOCK_CHARACTERS, REMEMBERED_WORDS = 1_000_000, 500_000
+BLOCK_CHARACTERS, REMEMBERED_WORDS = 1_000_000, 700_000
 # A word of Latin letters with ASCII marks behind it: the tokenizer splits between the two.
 LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]+)")
 
@@ -46,22 +48,29 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
         self.ids, self.starts, self.lengths = array("I"), array("q"), array("i")
 
-    def _add(self, word: str, ids) -> None:
+    def _add(self, word: bytes, ids) -> None:
         self.known[word] = len(self.starts)
         self.starts.append(len(self.ids))
         self.lengths.append(len(ids))
         self.ids.extend(ids)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Encode words, those of letters and marks from their two parts."""
-        parts = {w: m.groups() for w in words if (m := LATIN_WORD.fullmatch(w))}
-        plain = {w for w in words if w not in parts} | {p for pair in parts.values() for p in pair}
-        plain = [w for w in plain if w not in self.known]
-        for word, encoding in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
-            self._add(word, encoding.ids)
+        whole, parts = [], {}
+        for word in words:
+            text = word.decode()
+            match = LATIN_WORD.fullmatch(text)
+            if match:
+                parts[word] = [p.encode() for p in match.groups()]
+            else:
+                whole.append(text)
+        halves = {p for pair in parts.values() for p in pair}.difference(self.known, words)
+        whole += [p.decode() for p in halves]
+        for text, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            self._add(text.encode(), encoding.ids)
         for word, pair in parts.items():
             both = array("I")
             for i in map(self.known.__getitem__, pair):
@@ -72,12 +81,12 @@ class WordTokenizer:
         """Ids of each text, then the end id."""
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        # ASCII white space only; bytes.split would do the same.  Lower case per character, as the tokenizer has it.
-        words = [_words(t) for t in texts]
-        flat = [w for ws in words for w in ws]
-        unseen = {w for w in flat if w not in self.known}
+        # Bytes split at ASCII white space alone.  A capital sigma's small form depends on its place in Python only.
+        words = [t.replace("Σ", "σ").lower().encode().split() for t in texts]
+        flat = list(itertools.chain.from_iterable(words))
+        unseen = set(flat).difference(self.known)
         if unseen:
-            self._learn(list(unseen))
+            self._learn(unseen)
         at = np.fromiter(map(self.known.__getitem__, flat), dtype=np.int64, count=len(flat))
         lengths = np.frombuffer(self.lengths, dtype=np.int32)[at].astype(np.int64) if len(flat) else np.zeros(0, np.int64)
         ends = np.cumsum(lengths)
@@ -89,16 +98,9 @@ class WordTokenizer:
         return [np.append(ids[a:b], np.uint32(END)) for a, b in zip(cuts, cuts[1:])]
 
 
-def _words(text: str) -> list[str]:
-    if text.isascii():
-        # Control characters that Python, unlike the tokenizer, takes for white space.
-        return text.lower().split() if not re.search("[\x1c-\x1f]", text) else re.split("[ \t-\r]+", text.lower().strip(" \t\n\v\f\r"))
-    # A capital sigma's small form depends on its place in Python only; the mark "<|" may start a special token.
-    return [w for w in re.split("[ \t-\r]+", text.replace("Σ", "σ").lower()) if w]
-
-
 @functools.lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
     return WordTokenizer(path)
 
 
