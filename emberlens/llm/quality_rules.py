@@ -133,7 +133,8 @@ def fit_estimates(points: DataFrame, p: int) -> DataFrame:
         subset = near.join(edge, ["cell", "start"]).where("ring <= edge").select("cell", "start", *[f"x_{i}" for i in range(p)])
         estimates = stored(_factor(_moments(subset, p, CONSISTENCY), p), "estimates")
         size = estimates.agg(F.sum("log_det")).first()[0]
-        if last is not None and size >= last - 1e-3 * abs(last):
+        # The sum is null without rows; else it falls until the subsets stay the same.
+        if size is None or last is not None and not size < last - 1e-3 * abs(last):
             break
         last = size
     best = W.partitionBy("cell").orderBy("log_det", "start")
