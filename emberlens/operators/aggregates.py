@@ -148,7 +148,8 @@ def grid_cells(
     """Count (and optionally sum a weight) per occupied latitude-longitude cell.
 
     Cell ``(floor(lat / cell), floor(lon / cell))``; a point on a grid line
-    falls in the cell north and east of it.  Empty cells are absent.
+    falls in the cell north and east of it.  Empty cells are absent.  A cell
+    number that no int can hold, from a corrupt coordinate, is null.
     """
     scale = F.lit(float(cell))
     lat_cell = F.floor(lat if cell == 1 else lat / scale)
@@ -157,7 +158,7 @@ def grid_cells(
     aggs = [F.count(F.lit(1)).alias(count)]
     if weight is not None:
         aggs.append(exact_sum_or_zero(weight).alias(weight_name))
-    return located.groupBy(lat_cell.cast("int").alias("lat_cell"), lon_cell.cast("int").alias("lon_cell")).agg(*aggs)
+    return located.groupBy(lat_cell.try_cast("int").alias("lat_cell"), lon_cell.try_cast("int").alias("lon_cell")).agg(*aggs)
 
 
 def least_squares_slope(x: Column, y: Column) -> Column:

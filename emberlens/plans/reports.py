@@ -534,11 +534,11 @@ def duration_quantiles_by_cause(raw: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def distinct_fire_names_by_state(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_fire_names_by_state(raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Records and approximate distinct incident names per state.
 
     Uses an HLL sketch per state; the sketch counts small sets exactly and
-    stays within about 2% beyond, while shuffling only fixed-size sketches.
+    stays within about 1% beyond, while shuffling only fixed-size sketches.
     """
     rec = records(raw, "state", "fire_name")
     name = F.upper(tidy("fire_name"))
@@ -650,13 +650,13 @@ def recurring_cells(raw: DataFrame, cell: float = 1.0) -> DataFrame:
 
     Per occupied cell: fires, the number of distinct discovery years with a
     fire, and the first and last such year.  Records without a parseable
-    location or year are left out.
+    location or year are left out; a cell number that no int can hold is null.
     """
     rec = records(raw, "latitude", "longitude", "fire_year")
     lat, lon = num("latitude"), num("longitude")
     typed = rec.select(
-        F.floor(lat / F.lit(cell)).cast("int").alias("lat_cell"),
-        F.floor(lon / F.lit(cell)).cast("int").alias("lon_cell"),
+        F.floor(lat / F.lit(cell)).try_cast("int").alias("lat_cell"),
+        F.floor(lon / F.lit(cell)).try_cast("int").alias("lon_cell"),
         to_int("fire_year").alias("year"),
     ).where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull() & F.col("year").isNotNull())
     return typed.groupBy("lat_cell", "lon_cell").agg(

@@ -34,7 +34,7 @@ def grid_counts(stream: DataFrame) -> DataFrame:
     lat, lon = num("latitude"), num("longitude")
     located = unique.where(lat.isNotNull() & lon.isNotNull())
     return located.groupBy(
-        F.floor(lat).cast("int").alias("lat_cell"), F.floor(lon).cast("int").alias("lon_cell")
+        F.floor(lat).try_cast("int").alias("lat_cell"), F.floor(lon).try_cast("int").alias("lon_cell")
     ).agg(F.count(F.lit(1)).alias("fires"))
 
 
