@@ -2,24 +2,23 @@
 
 Host names often run words together.  A unigram Viterbi pass splits them into
 the words of a lexicon counted over all pages; a multinomial naive Bayes model
-then scores the words of host and path.  It learns from the URLs that the rules
-decide, so it carries their judgement over to hosts no rule names.
+then scores the words of host and path.  It learns from example names with
+known verdicts.  The rules' own verdicts are no examples: they go by domain and
+language, which tell nothing about the names below them.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import Counter
-from typing import Iterator, Sequence
+from typing import Iterator, Mapping, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.llm.common import CAPITALS, SMALL, share_package, stored
+from emberlens.llm.common import CAPITALS, SMALL, share_package
 
 # Host and path start, and what a fitting URL gets.
 RULES = (
@@ -29,9 +28,26 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+# Names as hosts have them, without their domain, by the verdict they deserve.
+EXAMPLES = {
+    "block": """
+        online-casino casino-bonus royal-casino live-casino-slots free-slots jackpot-slots poker-bonus online-poker sports-bets
+        best-bets betting-odds online-betting lucky-jackpot online-gambling gambling-bonus cheap-pills diet-pills buy-viagra
+        cheap-viagra cialis-pills buy-cialis adult-videos adult-dating adult-chat free-porn porn-videos porn-tube xxx-videos
+        xxx-tube nude-cams live-nude-girls escort-girls escort-service erotic-chat erotic-videos payday-loans instant-payday-cash
+        spam-mailer bulk-spam spam-links ads-tracker popup-ads ads-server click-tracker replica-watches cheap-replica-bags
+        cracked-software warez-downloads free-warez keygen-crack torrent-warez malware-download phishing-login""",
+    "allow": """
+        city-library public-library national-museum art-museum science-news daily-news local-news evening-news world-history
+        family-history high-school music-school primary-school state-university open-university medical-school health-service
+        public-health children-hospital city-hospital weather-service travel-guide city-guide garden-guide cooking-recipes
+        family-recipes free-software open-software software-forum photo-blog travel-blog my-blog book-reviews film-reviews
+        online-books online-shop book-shop bike-shop organic-farm family-farm sports-club football-club chess-club live-music
+        music-videos mail-server web-server web-mail best-practice cheap-flights buy-local girls-school watches-museum
+        research-institute community-forum help-center download-center tech-support job-service instant-messenger""",
+}
 TAGS = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
 LETTERS = re.compile(r"[^\W\d_]+")
-TOKENS = re.compile(r"[^\W\d_]+|\d+")
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 
@@ -109,49 +125,47 @@ class Segmenter:
         return tuple(reversed(words))
 
 
-def url_words(host: str, path: str, segmenter: Segmenter) -> list[str]:
-    """Words of a URL, marked by where they stand; numbers count as one word each."""
-    host_words = [w for name in LETTERS.findall(host) for w in segmenter.split(name)]
-    path_words = ["0" if t[0].isdigit() else t for t in TOKENS.findall(path.lower())]
-    return ["host " + w for w in host_words] + ["path " + w for w in path_words]
+def url_words(host: str, path: str, segmenter: Segmenter, named: frozenset[str] = frozenset()) -> list[str]:
+    """Words of a URL but for its top-level domain and the words ``named``."""
+    names = LETTERS.findall(host.rpartition(".")[0])
+    words = [w for name in names for w in segmenter.split(name)] + LETTERS.findall(path.lower())
+    return [w for w in words if w not in named]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, features: int = 1 << 16) -> DataFrame:
+def learn_words(examples: Mapping[str, str]) -> dict[str, float]:
+    """Log odds of blocking for every word of the example names, which ``examples`` lists by verdict."""
+    seen = {v: Counter(LETTERS.findall(examples.get(v, "").lower())) for v in ("block", "allow")}
+    words = seen["block"].keys() | seen["allow"].keys()
+    if not all(seen.values()):
+        return {}
+    sums = {v: sum(c.values()) + len(words) for v, c in seen.items()}
+    return {w: math.log((seen["block"][w] + 1) / sums["block"]) - math.log((seen["allow"][w] + 1) / sums["allow"]) for w in words}
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, examples: Mapping[str, str] = EXAMPLES) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, score``.
 
-    ``score`` is the log odds of blocking that the words give, both verdicts being equally likely beforehand.  It decides the
-    verdict where no rule does; a score of 0, as without examples of both
-    verdicts, allows.  Words are counted over all ruled URLs in ``features``
-    hashed classes, which bounds the model.  Null URLs, and those without
-    ``://``, have an empty host and path; repeated rows are judged alike.
+    ``score`` is the log odds of blocking that the words give, both verdicts
+    being equally likely beforehand.  It decides the verdict where no rule does;
+    a score of 0, as without any word of the examples, allows.  Words that the
+    rules name, and top-level domains, do not count: judging by them is left to
+    the rules.  Null URLs, and those without ``://``, have an empty host and
+    path; repeated rows are judged alike.
     """
     share_package(pages.sparkSession)
-    segmenter = Segmenter(count_words(pages))
+    odds = learn_words(examples)
+    named = frozenset(w for host, path, _ in rules for w in LETTERS.findall(f"{host} {path}".lower()))
+    # Names are to be split at the examples' words even if no page's text has them.
+    segmenter = Segmenter(dict.fromkeys(odds, 1) | count_words(pages))
     words = pages.sparkSession.sparkContext.broadcast(segmenter)
-    urls = apply_rules(split_url(pages.select("page_id", "url")), rules).drop("url")
-    columns = ["page_id", "host", "path", "rule", "ruled"]
-
-    def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["classes"] = [[zlib.crc32(w.encode()) % features for w in url_words(h, p, words.value)]
-                                for h, p in zip(batch["host"], batch["path"])]
-            yield batch
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    read = stored(urls.select(columns).mapInPandas(
-        classes, f"page_id {kind}, host string, path string, rule string, ruled string, classes array<int>"), "url-words")
-    seen = read.where("ruled is not null").select("ruled", F.explode("classes").alias("class")).groupBy("ruled", "class").count()
-    counts = {v: np.ones(features) for v in ("allow", "block")}
-    for row in seen.collect():
-        counts[row["ruled"]][row["class"]] += row["count"]
-    odds = np.log(counts["block"] / counts["block"].sum()) - np.log(counts["allow"] / counts["allow"].sum())
-    if min(c.sum() for c in counts.values()) == features:
-        odds = np.zeros(features)
+    urls = apply_rules(split_url(pages.select("page_id", "url")), rules).select("page_id", "host", "path", "rule", "ruled")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["score"] = [float(odds[np.asarray(c, dtype=np.int64)].sum()) for c in batch["classes"]]
+            batch["score"] = [float(sum(odds.get(w, 0.0) for w in url_words(h, p, words.value, named)))
+                              for h, p in zip(batch["host"], batch["path"])]
             batch["verdict"] = [r if isinstance(r, str) else "block" if s > 0 else "allow" for r, s in zip(batch["ruled"], batch["score"])]
             yield batch[["page_id", "host", "path", "rule", "verdict", "score"]]
 
-    return read.mapInPandas(score, f"page_id {kind}, host string, path string, rule string, verdict string, score double")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    return urls.mapInPandas(score, f"page_id {kind}, host string, path string, rule string, verdict string, score double")

@@ -151,6 +151,16 @@ def test_urls(spark):
     assert url_filter.Segmenter({"some": 5, "word": 3, "words": 4, "s": 1}).split("somewords") == ("some", "words")
 
 
+def test_names_that_no_rule_decides(spark):
+    # Made-up hosts.  The rules block most of .net, which must not count against the rest of it.
+    urls = {f"http://{name}.net/{path}/{i}": None for i, name in enumerate(["quiet-river", "oldbridge"]) for path in ("es", "fr")}
+    urls |= {"http://quiet-river.net/de/1": "allow", "http://oldbridge.net/en/2": "allow", "http://city-library.org/fr/3": "allow",
+             "http://www.casinobonus.org/de/4": "block", "http://cheap-pills.net/en/5": "block"}
+    pages = spark.createDataFrame([(i, u, "<p>quiet river old bridge</p>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()}
+    assert {u: found[i] for i, u in enumerate(urls) if urls[u]} == {u: v for u, v in urls.items() if v}
+
+
 def test_ordinal_model_on_held_out_texts():
     chance = random.Random(3)
     tell = ["awful", "dull", "fine"]  # made-up words that tell the grade
