@@ -83,6 +83,22 @@ def test_licenses(docs, rows):
     assert "gpl-3" in {r["labels"] for r in found.values()}
 
 
+def test_license_headers_and_passages(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+           "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {gpl.format("", 3): "gpl-3", gpl.format("", 2): "gpl-2", gpl.format("Lesser ", 3): "",
+             "Intro. The above copyright notice and this permission notice must be included in all copies or substantial portions of the Software.": "mit",
+             "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.": "bsd",
+             "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS basis, "
+             "without warranties or conditions of any kind, either express or implied.": "apache-2",
+             "licensed under the new GNU General Public License, version 3": "gpl-3", "the terms of the contract": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    (span,) = found[3]["spans"]
+    assert (span["first_word"], span["last_word"], span["label"]) == (1, 20, "mit") and span["score"] == 0.95
+
+
 def test_mix(docs, rows):
     found = mixing.mix_sources(docs).collect()
     sizes, taken = {}, {}
