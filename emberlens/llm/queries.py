@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, quality_classifier, quality_rules, sharding, token_counts, url_filter
+from emberlens.llm import exact_dedup, jaccard_join, license_scan, mixing, packing, page_text, quality_classifier, quality_rules, sharding, token_counts, url_filter
 from emberlens.llm.common import table
 
 
@@ -57,6 +57,11 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, folder, "pages"))
 
 
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages"))
+
+
 def grade_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good; good ones are kept."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
