@@ -1,8 +1,8 @@
 """Named jobs: each reads the tables of a data folder and returns one result.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet
-tables ``fire_reports``, ``report_feed``, ``reporting_units`` and
-``cause_codes``.  The work itself lives in the modules the jobs call, which
+tables ``fire_reports``, ``report_feed``, ``reporting_units``,
+``cause_codes`` and ``weather_daily``.  The work itself lives in the modules the jobs call, which
 take DataFrames and can run on any source.  Jobs that publish tables (the
 typed and de-duplicated archive, parsed and quarantined feed lines, the
 merged archive, side tables of the model jobs, predictions and the chosen
@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import clustering, feed, neighbors, reports, training
+from emberlens.plans import clustering, feed, neighbors, redundancy, reports, training, weather
 from emberlens.plans.outputs import output_path, publish
-from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path
+from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path, weather_daily
 from emberlens.streaming import archive_streams, feed_streams
 
 
@@ -333,3 +333,15 @@ def size_class_trend(spark, data_dir):
 
 def cause_hour_profile(spark, data_dir):
     return reports.cause_hour_profile(_raw(spark, data_dir))
+
+
+def redundant_reports(spark, data_dir):
+    return redundancy.redundant_reports(_raw(spark, data_dir))
+
+
+def fire_weather(spark, data_dir):
+    return publish(weather.fire_weather(_raw(spark, data_dir), weather_daily(spark, data_dir)), "fire_weather")
+
+
+def weather_prediction_gain(spark, data_dir):
+    return weather.weather_prediction_gain(_raw(spark, data_dir), fire_weather(spark, data_dir))

@@ -64,6 +64,11 @@ def cause_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cause_codes")
 
 
+def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily observations of weather stations, revised ones included."""
+    return read_table(spark, data_dir, "weather_daily")
+
+
 def records(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per objectid: re-delivered copies collapsed.
 

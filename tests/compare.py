@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["fire_reports", "report_feed", "reporting_units", "cause_codes"]
+TABLES = ["fire_reports", "report_feed", "reporting_units", "cause_codes", "weather_daily"]
 
 
 def duckdb_result(data_dir: str, sql: str):
