@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with an optional sign and at least one digit.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# A decimal number with an optional sign and at least one digit.  (\z is the very end; $ would
+# also match before a final line break.)
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Discovery and containment times: three or four digits, HHmm or Hmm.
-HHMM_PATTERN = r"^[0-9]{3,4}$"
+HHMM_PATTERN = r"^[0-9]{3,4}\z"
 # Julian day number of 1970-01-01 00:00 (the Julian day starts at noon).
 UNIX_EPOCH_JULIAN_DAY = 2440587.5
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import clustering, feed, neighbors, redundancy, reports, training, weather
+from emberlens.plans import activity, clustering, feed, forecast, neighbors, redundancy, reports, training, weather
 from emberlens.plans.outputs import output_path, publish
 from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path, weather_daily
 from emberlens.streaming import archive_streams, feed_streams
@@ -345,3 +345,23 @@ def fire_weather(spark, data_dir):
 
 def weather_prediction_gain(spark, data_dir):
     return weather.weather_prediction_gain(_raw(spark, data_dir), fire_weather(spark, data_dir))
+
+
+def active_fires_daily(spark, data_dir):
+    return activity.active_fires_daily(_raw(spark, data_dir))
+
+
+def containment_time_of_day(spark, data_dir):
+    return activity.containment_time_of_day(_raw(spark, data_dir))
+
+
+def size_columns_by_position(spark, data_dir):
+    return training.size_columns_by_position(_raw(spark, data_dir))
+
+
+def feed_correction_audit(spark, data_dir):
+    return feed.feed_correction_audit(_raw(spark, data_dir), report_feed(spark, data_dir))
+
+
+def fire_risk_forecast(spark, data_dir):
+    return forecast.fire_risk_forecast(_raw(spark, data_dir))

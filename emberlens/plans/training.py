@@ -41,6 +41,7 @@ from emberlens.operators.models import (
     one_row,
     tree,
 )
+from emberlens.operators.relational import select_ranges
 from emberlens.operators.sampling import capped_sample, keyed_folds, train_test
 
 # Raw columns that must be present for a record to enter the size model.
@@ -48,6 +49,8 @@ SIZE_SOURCE_COLUMNS = [
     "fire_year", "discovery_date", "discovery_doy", "discovery_time", "stat_cause_code", "stat_cause_descr",
     "cont_date", "cont_doy", "cont_time", "fire_size", "latitude", "longitude", "state", "county",
 ]
+# Where those columns stand in the archive's layout, for archives with other header names.
+SIZE_POSITIONS = [(19, 29), (30, 32), (34, 36)]
 # Raw columns that must be present for a record to enter the cause model.
 CAUSE_SOURCE_COLUMNS = [
     "fire_year", "discovery_doy", "cont_doy", "stat_cause_code", "fire_size_class", "latitude", "longitude",
@@ -72,6 +75,11 @@ def _none_blank(cols):
     return cond
 
 
+def size_columns_by_position(raw: DataFrame) -> DataFrame:
+    """Complete rows of the size model's raw columns, picked by position; header names don't matter."""
+    return select_ranges(raw, SIZE_POSITIONS).toDF(*SIZE_SOURCE_COLUMNS).where(_none_blank(SIZE_SOURCE_COLUMNS))
+
+
 def size_rows(raw: DataFrame) -> DataFrame:
     """Typed rows of the size model before encoding, objectid carried."""
     kept = raw.where(_none_blank(SIZE_SOURCE_COLUMNS))
