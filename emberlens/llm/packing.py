@@ -31,8 +31,10 @@ from emberlens.llm.common import share_package, stored, whole_text
 END = 1
 # Characters that are turned into ids at a time, and distinct words that a task remembers.
 BLOCK_CHARACTERS, REMEMBERED_WORDS = 1_000_000, 700_000
-# A word of Latin letters with ASCII marks behind it: the tokenizer splits between the two.
-LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]+)")
+# Latin letters, perhaps with ASCII marks behind them: the tokenizer splits between the two and nowhere else.
+LATIN_WORD = re.compile(b"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-&(-/:-@\\[-`{-~]*)")
+# Words of letters that are encoded in one call, which costs less than a call for each.
+WORDS_A_CALL = 100
 
 
 class WordTokenizer:
@@ -45,37 +47,57 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.starts, self.lengths = array("I"), array("q"), array("i")
 
-    def _add(self, word: bytes, ids) -> None:
-        self.known[word] = len(self.starts)
-        self.starts.append(len(self.ids))
-        self.lengths.append(len(ids))
-        self.ids.extend(ids)
+    def _add(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember words whose ids lie one after another."""
+        first = len(self.starts)
+        self.known.update(zip(words, range(first, first + len(words))))
+        ends = np.cumsum(lengths)
+        self.starts.frombytes((ends - lengths + len(self.ids)).astype(np.int64).tobytes())
+        self.lengths.frombytes(lengths.astype(np.int32).tobytes())
+        self.ids.frombytes(ids.astype(np.uint32).tobytes())
+
+    def _gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the remembered words at these places, one after another, and where each word ends."""
+        lengths = np.frombuffer(self.lengths, dtype=np.int32)[at].astype(np.int64)
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1]) + np.repeat(np.frombuffer(self.starts, dtype=np.int64)[at] - (ends - lengths), lengths)
+        return np.frombuffer(self.ids, dtype=np.uint32)[places], ends
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words, those of letters and marks from their two parts."""
-        whole, parts = [], {}
+        """Encode new words, those of letters and marks from their two parts."""
+        letters, others, parts = set(), [], {}
         for word in words:
-            text = word.decode()
-            match = LATIN_WORD.fullmatch(text)
-            if match:
-                parts[word] = [p.encode() for p in match.groups()]
+            match = LATIN_WORD.fullmatch(word)
+            if not match:
+                others.append(word)
+            elif match[2]:
+                parts[word] = match.groups()
             else:
-                whole.append(text)
-        halves = {p for pair in parts.values() for p in pair}.difference(self.known, words)
-        whole += [p.decode() for p in halves]
-        for text, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self._add(text.encode(), encoding.ids)
-        for word, pair in parts.items():
-            both = array("I")
-            for i in map(self.known.__getitem__, pair):
-                both.extend(self.ids[self.starts[i]:self.starts[i] + self.lengths[i]])
-            self._add(word, both)
+                letters.add(word)
+        marks = {mark for _, mark in parts.values()}
+        others += marks.difference(self.known, others)
+        letters = list(letters.union(word for word, _ in parts.values()).difference(self.known))
+        encode = functools.partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        if letters:
+            joined = [b" ".join(letters[i:i + WORDS_A_CALL]).decode() for i in range(0, len(letters), WORDS_A_CALL)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in encode(joined)])
+            self._add(letters, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        if others:
+            found = [e.ids for e in encode([word.decode() for word in others])]
+            self._add(others, np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found]))
+        if parts:
+            at = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(parts.values())), np.int64, 2 * len(parts))
+            ids, ends = self._gather(at)
+            self._add(list(parts), ids, np.diff(ends[1::2], prepend=0))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, then the end id."""
@@ -84,15 +106,13 @@ class WordTokenizer:
         # Bytes split at ASCII white space alone.  A capital sigma's small form depends on its place in Python only.
         words = [t.replace("Σ", "σ").lower().encode().split() for t in texts]
         flat = list(itertools.chain.from_iterable(words))
-        unseen = set(flat).difference(self.known)
-        if unseen:
-            self._learn(unseen)
-        at = np.fromiter(map(self.known.__getitem__, flat), dtype=np.int64, count=len(flat))
-        lengths = np.frombuffer(self.lengths, dtype=np.int32)[at].astype(np.int64) if len(flat) else np.zeros(0, np.int64)
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        places = np.arange(total) + np.repeat(np.frombuffer(self.starts, dtype=np.int64)[at] - (ends - lengths), lengths) if total else []
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[places] if total else np.zeros(0, np.uint32)
+        at = np.fromiter(map(self.known.get, flat, itertools.repeat(-1)), dtype=np.int64, count=len(flat))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            unseen = [flat[i] for i in new]
+            self._learn(set(unseen))
+            at[new] = np.fromiter(map(self.known.__getitem__, unseen), dtype=np.int64, count=len(unseen))
+        ids, ends = self._gather(at) if len(flat) else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
         ends = np.concatenate([[0], ends])
         cuts = ends[np.cumsum([0] + [len(ws) for ws in words])]
         return [np.append(ids[a:b], np.uint32(END)) for a, b in zip(cuts, cuts[1:])]
