@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,8 +185,14 @@ def shared_lines(one: list[int], other: list[int], largest: int = 1 << 28) -> li
     return found[::-1]
 
 
-def main_text(lines: list[str], marks: str, hashes: list[int], neighbours: list[list[int]], copy_share: float = 0.8) -> str:
-    """The lines that are neither the site's template nor marked as standing around the article.
+def candidates(lines: list[str], marks: str) -> list[str]:
+    """The lines with empty ones in place of those that markup alone rules out."""
+    wanted = ARTICLE if ARTICLE in marks else UNMARKED
+    return [line if mark == wanted else "" for line, mark in zip(lines, marks)]
+
+
+def template_lines(hashes: list[int], neighbours: list[list[int]], copy_share: float = 0.8) -> set[int]:
+    """Places of the lines that a page shares with its neighbours.
 
     A neighbour that shares ``copy_share`` of the lines or more is a copy of the
     page and tells nothing about the template.
@@ -194,46 +202,64 @@ def main_text(lines: list[str], marks: str, hashes: list[int], neighbours: list[
         shared = shared_lines(hashes, other)
         if len(shared) < copy_share * len(hashes):
             template.update(shared)
-    has_article = ARTICLE in marks
-    keep = [line for i, (line, mark) in enumerate(zip(lines, marks))
-            if mark == ARTICLE or mark == UNMARKED and not has_article and i not in template]
-    return "\n\n".join(keep)
+    return template
+
+
+def _hashes(lines: list[str]) -> list[int]:
+    return [xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63) for line in lines]
+
+
+def _hash_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[["host", "path"]].assign(hashes=[_hashes(page_lines(page)[0]) for page in batch["html"]])
 
 
 def _cut_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's candidate lines, compressed for their way through the shuffle, and the hashes of all its lines."""
     for batch in batches:
         found = [page_lines(page) for page in batch["html"]]
-        yield batch.drop(columns="html").assign(lines=[lines for lines, _ in found], marks=[marks for _, marks in found])
+        yield batch.drop(columns="html").assign(
+            body=[zlib.compress("\n".join(candidates(lines, marks)).encode("utf-8", "surrogatepass")) for lines, marks in found],
+            in_article=[ARTICLE in marks for _, marks in found], hashes=[_hashes(lines) for lines, _ in found])
 
 
 def _join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = [main_text(list(lines), marks, list(own), [list(o) for o in (before, after) if o is not None])
-                 for lines, marks, own, before, after in zip(batch["lines"], batch["marks"], batch["hashes"], batch["before"], batch["after"])]
-        yield batch[["page_id", "url"]].assign(text=texts)
+        templates = [template_lines(list(own), [list(o) for o in (before, after) if o is not None])
+                     for own, before, after in zip(batch["hashes"], batch["before"], batch["after"])]
+        texts = []
+        for body, in_article, template in zip(batch["body"], batch["in_article"], templates):
+            lines = zlib.decompress(body).decode("utf-8", "replace").split("\n")
+            texts.append("\n\n".join(line for i, line in enumerate(lines) if line and (in_article or i not in template)))
+        yield batch[["page_id", "url"]].assign(text=texts, n_shared_lines=[len(t) for t in templates])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page: blocks in page order, an empty line between them.
-
-    Pages are neighbours if their URLs are next to each other among those of
-    their host, by path.  A null page is empty, and a page without text gives
-    an empty one.  Null URLs form a host of their own; rows that repeat stay.
-    Columns besides ``page_id``, ``url`` and ``html`` are ignored.
+    """``page_id, url, text, n_chars, n_shared_lines`` for every page.
+
+    ``text`` holds the blocks in page order with an empty line between them;
+    ``n_shared_lines`` counts the page's lines that its neighbours share, kept
+    or not.  Neighbours are the pages before and after it by path on its host.
+    A null page is empty, and a page without text gives an empty one.  Null
+    URLs form a host of their own; rows that repeat stay.  Columns besides
+    ``page_id``, ``url`` and ``html`` are ignored.
+
+    Pages are cut into lines twice, once for their neighbours and once for
+    their own text: storing the lines in between would take more disk than the
+    pages themselves.
     """
     share_package(pages.sparkSession)
     kind = pages.schema["page_id"].dataType.simpleString()
     rest = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*://(.*)$", 1)
     source = pages.select("page_id", "url", F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0)).alias("host"),
                           F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path"), F.coalesce("html", F.lit("")).alias("html"))
-    cut = stored(source.mapInPandas(_cut_pages, f"page_id {kind}, url string, host string, path string, lines array<string>, marks string"), "lines")
-    hashes = F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
+    cut = source.mapInPandas(_cut_pages, f"page_id {kind}, url string, host string, path string, body binary, in_article boolean, hashes array<long>")
     # One page stands for each path; it gives its lines to the paths before and after it.
-    paths = cut.select("host", "path", hashes).groupBy("host", "path").agg(F.min("hashes").alias("hashes"))
+    paths = source.select("host", "path", "html").mapInPandas(_hash_pages, "host string, path string, hashes array<long>").groupBy("host", "path").agg(F.min("hashes").alias("hashes"))
     paths = stored(numbered(paths, "host", ["path"]), "paths")
     near = paths.select("host", "path", "place")
     for name, step in (("before", 1), ("after", -1)):
         side = paths.select(F.col("host").alias("side_host"), (F.col("place") + step).alias("side_place"), F.col("hashes").alias(name))
         near = near.join(side, (F.col("host") == F.col("side_host")) & (F.col("place") == F.col("side_place")), "left").drop("side_host", "side_place")
-    found = cut.select("*", hashes).join(near, ["host", "path"]).mapInPandas(_join_lines, f"page_id {kind}, url string, text string")
-    return found.select("*", F.length("text").cast("long").alias("n_chars"))
+    found = cut.join(near, ["host", "path"]).mapInPandas(_join_lines, f"page_id {kind}, url string, text string, n_shared_lines long")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")

@@ -64,3 +64,9 @@ def test_pages_without_markup_lose_what_neighbours_share(spark):
 
 def test_no_pages(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_numeric_references_to_no_character(spark):
+    """References to surrogates and to zero don't break the page."""
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>a&#xD800;b&#0;c&nbsp;d</p>", "", "")], SCHEMA)
+    assert extract_text(pages).first()["text"] == "a�b�c d"
