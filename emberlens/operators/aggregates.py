@@ -195,58 +195,29 @@ def fill_series(counts: DataFrame, key: str, lo: Column, hi: Column, fill: dict)
 def profile_columns(df: DataFrame, cols: Iterable[str], numeric) -> DataFrame:
     """Per-column profile: rows, blanks, distinct non-blank values and numeric range.
 
-    ``numeric`` maps a column's text to its parsed number.  Counts and ranges
-    come from one aggregation.  Exact distinct counts come from one shuffle
-    of ``(column, value)`` pairs, combined map-side, instead of one distinct
-    aggregate per column.
+    ``numeric`` maps a column's text to its parsed number.  The table is read
+    and shuffled once, as counts of (column, value) that are combined before the
+    shuffle; every figure follows from them, so each distinct value is parsed
+    once however many rows repeat it.
     """
     cols = list(cols)
-    # Parse every cell once; the aggregation then reads plain columns.
-    parsed = df.select(*[
-        e
-        for i, c in enumerate(cols)
-        for e in (
-            (F.col(c).cast("string").isNull() | (F.trim(F.col(c).cast("string")) == "")).alias(f"_b{i}"),
-            numeric(F.col(c).cast("string")).alias(f"_v{i}"),
-            numeric_decimal(F.col(c).cast("string")).alias(f"_d{i}"),
-        )
-    ])
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        value = F.col(f"_v{i}")
-        aggs += [
-            F.count(F.when(F.col(f"_b{i}"), 1)).alias(f"b{i}"),
-            F.count(value).alias(f"c{i}"),
-            F.min(value).alias(f"lo{i}"),
-            F.max(value).alias(f"hi{i}"),
-            exact_sum(F.col(f"_d{i}")).alias(f"s{i}"),
-        ]
-    stats = parsed.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("col"),
-            F.col("_rows").cast("long").alias("rows"),
-            F.coalesce(F.col(f"b{i}"), F.lit(0)).cast("long").alias("blanks"),
-            F.col(f"c{i}").cast("long").alias("numeric"),
-            F.col(f"lo{i}").cast("double").alias("min_value"),
-            F.col(f"hi{i}").cast("double").alias("max_value"),
-            F.col(f"s{i}").cast("double").alias("sum_value"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    profile = stats.select(F.inline(F.array(*entries)))
-    pairs = df.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("value")) for c in cols
-        ]))
-    ).where(F.col("value").isNotNull() & (F.trim(F.col("value")) != ""))
-    distinct = pairs.distinct().groupBy("col").agg(
-        F.count(F.lit(1)).cast("long").alias("distinct_values")
-    )
-    return profile.join(distinct, "col", "left").select(
-        "col", "rows", "blanks", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
-        "numeric", "min_value", "max_value", "sum_value",
-    )
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("value")) for c in cols])))
+    values = cells.groupBy("col", "value").agg(F.count(F.lit(1)).alias("n")).select(
+        "col", "n", (F.col("value").isNull() | (F.trim("value") == "")).alias("blank"), numeric(F.col("value")).alias("number"),
+        numeric_decimal(F.col("value")).try_cast("decimal(24,10)").alias("exact"))
+    # The product keeps all ten decimals; numbers of more than 14 digits are summed as doubles.
+    product = F.col("exact") * F.col("n").cast("decimal(13,0)")
+    rest = F.when(F.col("exact").isNull(), F.col("number") * F.col("n"))
+    stats = values.groupBy("col").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).alias("blanks"), F.count(F.when(~F.col("blank"), 1)).alias("distinct_values"),
+        F.sum(F.when(F.col("number").isNotNull(), F.col("n")).otherwise(0)).alias("numeric"), F.min("number").alias("min_value"), F.max("number").alias("max_value"),
+        F.sum(product).cast("double").alias("exact"), F.sum(rest).alias("rest"))
+    total = F.when(F.col("numeric") > 0, F.coalesce("exact", F.lit(0.0)) + F.coalesce("rest", F.lit(0.0)))
+    # A table without rows still has its columns.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("col"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return names.join(stats, "col", "left").select(
+        "col", *map(count, ("rows", "blanks", "distinct_values", "numeric")), "min_value", "max_value", total.alias("sum_value"))
 
 
 def numeric_decimal(text: Column) -> Column:

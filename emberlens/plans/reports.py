@@ -39,6 +39,7 @@ from emberlens.operators.aggregates import (
     CORRELATION_DIGITS,
 )
 from emberlens.operators.joins import broadcast_if_small
+from emberlens.operators.lineage import materialize
 from emberlens.sources.archive import ARCHIVE_COLUMNS, records
 
 def _fires():
@@ -111,7 +112,8 @@ def _year_counts(raw: DataFrame) -> DataFrame:
 
 def yearly_trend(raw: DataFrame) -> DataFrame:
     """Fires and acres per year (empty years as 0), change and least-squares slope."""
-    counts = _year_counts(raw)
+    # A row per year, stored so that the archive is read once.
+    counts = materialize(_year_counts(raw), "year-counts")
     dense = fill_series(counts, "year", F.min("year"), F.max("year"), {"fires": 0, "acres": 0.0})
     # One number per span of years, applied as a literal.
     slope = dense.agg(least_squares_slope(F.col("year"), F.col("fires"))).first()[0]
@@ -358,8 +360,8 @@ def state_trend(raw: DataFrame) -> DataFrame:
     from closed-form sums over the span, so no zero rows are materialised.
     """
     rec = records(raw, "state", "fire_year").withColumn("year", to_int("fire_year")).where(F.col("year").isNotNull())
-    per_year = rec.groupBy("state", "year").agg(_fires().alias("fires"))
-    lo_year, hi_year = rec.agg(F.min("year"), F.max("year")).first()
+    per_year = materialize(rec.groupBy("state", "year").agg(_fires().alias("fires")), "state-years")
+    lo_year, hi_year = per_year.agg(F.min("year"), F.max("year")).first()
     per_state = per_year.groupBy("state").agg(
         F.sum("fires").alias("fires"),
         F.sum(F.col("year").cast("long") * F.col("fires")).cast("decimal(38,0)").alias("sxy"),

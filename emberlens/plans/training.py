@@ -10,12 +10,11 @@ keyed by objectid, so every layout gives the same sides.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -273,52 +272,41 @@ class Selection:
     best_model: object
 
 
-def model_selection(raw: DataFrame, folds: int = 3) -> Selection:
+def cause_candidates() -> list[tuple]:
+    """``(model, params, estimator)`` of the classifiers compared for the cause model."""
+    forests = [("forest", f"trees={n},depth={d}", forest(num_trees=n, max_depth=d)) for n in (20, 50) for d in (5, 10)]
+    return forests + [("tree", f"depth={d}", tree(max_depth=d)) for d in (5, 10)]
+
+
+def model_selection(raw: DataFrame, folds: int = 3, concurrent_fits: int = 6) -> Selection:
     """Three-fold keyed cross-validation of forests and trees for the cause model.
 
-    Each candidate is a whole pipeline (indexers, encoder, assembler and
-    classifier), so every encoding is refitted inside each fold.  The winner
-    (highest mean accuracy, ties to the earlier candidate) is refitted on all rows.
+    Indexers and encoder are fitted once per fold, on its training rows only,
+    and every candidate is trained on the rows they give.  The winner (highest
+    mean accuracy, ties to the earlier candidate) is refitted on all rows.
     """
     rows = keyed_folds(cause_rows(raw), folds, key="objectid", seed=SEED).persist(StorageLevel.MEMORY_AND_DISK)
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
     stages = encoding_stages(["fire_size_class"], CAUSE_NUMERIC, "stat_cause_code", category_invalid="keep")
-    results = []
+    candidates = cause_candidates()
+    accuracies = [[] for _ in candidates]
     try:
-        rf, dt = forest(), tree()
-        rf_grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5, 10]).build()
-        dt_grid = ParamGridBuilder().addGrid(dt.maxDepth, [5, 10]).build()
-        fitted = {}
-        for name, est, grid in (("forest", rf, rf_grid), ("tree", dt, dt_grid)):
-            pipeline = Pipeline(stages=stages + [est])
-            cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                                foldCol="fold", numFolds=folds, seed=SEED, parallelism=2)
-            cv_model = cv.fit(rows)
-            for params, metric in zip(grid, cv_model.avgMetrics):
-                values = {p.name: v for p, v in params.items()}
-                if name == "forest":
-                    label = f"trees={values['numTrees']},depth={values['maxDepth']}"
-                else:
-                    label = f"depth={values['maxDepth']}"
-                results.append((name, label, float(metric)))
-            fitted[name] = cv_model
-        best = max(range(len(results)), key=lambda i: (results[i][2], -i))
-        best_model = fitted[results[best][0]].bestModel
-        if results[best][0] == "forest":
-            best_in_family = max((r for r in results if r[0] == "forest"), key=lambda r: r[2])
-        else:
-            best_in_family = max((r for r in results if r[0] == "tree"), key=lambda r: r[2])
-        if best_in_family[1] != results[best][1]:
-            # The family's own pick differs only on a tie; refit the exact winner.
-            name, label, _ = results[best]
-            est = forest() if name == "forest" else tree()
-            for part in label.split(","):
-                key, value = part.split("=")
-                est = est.setNumTrees(int(value)) if key == "trees" else est.setMaxDepth(int(value))
-            best_model = Pipeline(stages=stages + [est]).fit(rows)
+        for fold in range(folds):
+            earlier = rows.where(F.col("fold") != fold)
+            encoded = Pipeline(stages=stages).fit(earlier).transform(rows).select("fold", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            train, test = encoded.where(F.col("fold") != fold), encoded.where(F.col("fold") == fold)
+            hit = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+            tried = lambda candidate: candidate[2].fit(train).transform(test).agg(hit).first()[0] or 0.0
+            # Candidates don't depend on each other: their jobs share the cluster.
+            with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+                for found, accuracy in zip(accuracies, pool.map(tried, candidates)):
+                    found.append(accuracy)
+            encoded.unpersist()
+        means = [sum(found) / folds for found in accuracies]
+        best = max(range(len(means)), key=lambda i: (means[i], -i))
+        best_model = Pipeline(stages=[*stages, candidates[best][2]]).fit(rows)
     finally:
         rows.unpersist()
-    table = [(m, p, a, i == best) for i, (m, p, a) in enumerate(results)]
+    table = [(model, params, mean, i == best) for i, ((model, params, _), mean) in enumerate(zip(candidates, means))]
     return Selection(table=literal_rows(raw.sparkSession, table, SELECTION_SCHEMA), best_model=best_model)
 
 

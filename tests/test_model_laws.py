@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberlens.operators.clustering import nearest
+from emberlens.operators.clustering import elbow, fit_kmeans, nearest
 from emberlens.plans import jobs
 from emberlens.plans.sql import reference_sql
 from tests.compare import duckdb_result
@@ -71,6 +71,38 @@ def test_elbows(spark, sf001):
     assert prof[14] < prof[1]
 
 
+def test_elbow_inertia_is_that_of_settled_centres(spark):
+    """Separated made-up groups: the curve's value at their number is their spread, and centres are means of their nearest points."""
+    rng = np.random.default_rng(3)
+    groups = [rng.normal(c, 0.5, (60, 2)) for c in ((0, 0), (50, 0), (0, 50), (50, 50))]
+    points = spark.createDataFrame(np.vstack(groups).tolist(), "x double, y double")
+    curve = dict(elbow(points, ["x", "y"], [1, 3, 4, 5]))
+    spread = sum(((g - g.mean(axis=0)) ** 2).sum() for g in groups)
+    assert math.isclose(curve[4], spread, rel_tol=1e-9) and curve[5] <= curve[4] < curve[3] < curve[1]
+    centres = np.array(fit_kmeans(points, ["x", "y"], 4))
+    assert np.allclose(centres, sorted(g.mean(axis=0).tolist() for g in groups))
+
+
+def test_geo_elbow_falls_and_matches_the_clusters(spark, sf001):
+    """At six clusters the curve is the inertia of the clusters that geo_clusters returns."""
+    pts = jobs.geo_clusters(spark, sf001).select("cluster_label", *[F.col(c).cast("double").alias(c) for c in ("latitude", "longitude")]).toPandas()
+    values = pts[["latitude", "longitude"]].to_numpy()
+    centres = pts.groupby("cluster_label").mean().to_numpy()
+    exact = ((values - centres[pts["cluster_label"].to_numpy()]) ** 2).sum()
+    curve = {r.k: r.inertia for r in jobs.geo_elbow(spark, sf001).collect()}
+    assert math.isclose(curve[6], exact, rel_tol=1e-6)
+
+
+def test_profile_clusters_are_nearest_to_their_own_mean(spark, sf001):
+    labels = jobs.profile_clusters(spark, sf001).select("objectid", "cluster_label").distinct()
+    rows = jobs.cluster_input(spark, sf001).join(labels, "objectid").toPandas()
+    values = rows[["latitude", "longitude", "fire_size", "duration"]].to_numpy(dtype=float)
+    names = sorted(rows["cluster_label"].unique())
+    means = np.array([values[rows["cluster_label"] == n].mean(axis=0) for n in names])
+    nearest_mean = ((values[:, None, :] - means[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (np.array(names)[nearest_mean] == rows["cluster_label"]).all()
+
+
 def test_profile_clusters_projection_moments(spark, sf001):
     out = jobs.profile_clusters(spark, sf001).toPandas()
     assert set(out.cluster_label) <= set(range(5))
