@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import activity, clustering, feed, forecast, neighbors, redundancy, reports, training, weather
+from emberlens.plans import activity, clustering, feed, forecast, neighbors, redundancy, releases, reports, training, weather
 from emberlens.plans.outputs import output_path, publish
 from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path, weather_daily
 from emberlens.streaming import archive_streams, feed_streams
@@ -365,3 +365,13 @@ def feed_correction_audit(spark, data_dir):
 
 def fire_risk_forecast(spark, data_dir):
     return forecast.fire_risk_forecast(_raw(spark, data_dir))
+
+
+def archive_release(spark, data_dir):
+    edition = releases.archive_release(_raw(spark, data_dir), report_feed(spark, data_dir))
+    publish(edition.rejected, "release_rejected")
+    return publish(edition.kept, "archive_release")
+
+
+def fire_record_history(spark, data_dir):
+    return publish(releases.fire_record_history(_raw(spark, data_dir), report_feed(spark, data_dir)), "fire_record_history")
