@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.plans import activity, clustering, feed, forecast, neighbors, redundancy, releases, reports, training, weather
+from emberlens.plans import activity, clustering, feed, forecast, neighbors, recovery, redundancy, releases, reports, severity, training, weather
 from emberlens.plans.outputs import output_path, publish
 from emberlens.sources.archive import cause_codes, fire_reports, report_feed, reporting_units, table_path, weather_daily
 from emberlens.streaming import archive_streams, feed_streams
@@ -375,3 +375,23 @@ def archive_release(spark, data_dir):
 
 def fire_record_history(spark, data_dir):
     return publish(releases.fire_record_history(_raw(spark, data_dir), report_feed(spark, data_dir)), "fire_record_history")
+
+
+def county_recovery(spark, data_dir):
+    return publish(recovery.county_recovery(_raw(spark, data_dir)), "county_recovery")
+
+
+def missing_cause_fill(spark, data_dir):
+    return publish(recovery.missing_cause_fill(_raw(spark, data_dir), cause_codes(spark, data_dir)), "missing_cause_fill")
+
+
+def dry_spell_fire_rate(spark, data_dir):
+    return weather.dry_spell_fire_rate(fire_weather(spark, data_dir), weather_daily(spark, data_dir))
+
+
+def severity_drivers(spark, data_dir):
+    return severity.severity_drivers(_raw(spark, data_dir))
+
+
+def stream_surge_warning(spark, data_dir):
+    return feed_streams.stream_surge_warning(spark, table_path(data_dir, "report_feed"), _raw(spark, data_dir))

@@ -9,7 +9,7 @@ shuffle carries a handful of columns rather than the whole row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.parsing import (
@@ -288,18 +288,21 @@ def cause_code_check(raw: DataFrame, codes: DataFrame) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
-def coordinate_check(raw: DataFrame) -> DataFrame:
-    """Records with a missing, unparseable, zero or out-of-country location."""
-    rec = records(raw, "state", "latitude", "longitude")
+def coordinate_problem() -> Column:
+    """What is wrong with a raw record's location; null if nothing is."""
     lat, lon = num("latitude"), num("longitude")
-    problem = (
+    return (
         F.when(blank("latitude") | blank("longitude"), "missing")
         .when(lat.isNull() | lon.isNull(), "not_numeric")
         .when((lat == 0) & (lon == 0), "zero")
         .when(~lat.between(17, 72) | ~lon.between(-180, -64), "out_of_range")
     )
-    return rec.select(
-        F.col("objectid").cast("long"), "state", "latitude", "longitude", problem.alias("problem")
+
+
+def coordinate_check(raw: DataFrame) -> DataFrame:
+    """Records with a missing, unparseable, zero or out-of-country location."""
+    return records(raw, "state", "latitude", "longitude").select(
+        F.col("objectid").cast("long"), "state", "latitude", "longitude", coordinate_problem().alias("problem")
     ).where(F.col("problem").isNotNull())
 
 

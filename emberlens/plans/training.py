@@ -95,6 +95,8 @@ def size_rows(raw: DataFrame) -> DataFrame:
         F.col("fire_size").alias("fire_size_text"),
         F.col("cont_date"),
         F.col("discovery_date"),
+        F.col("fire_year"),
+        F.col("discovery_doy"),
     )
     return typed.na.drop(subset=["stat_cause_code", "fire_size", "latitude", "longitude", "state", "county", "duration"])
 
