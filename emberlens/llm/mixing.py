@@ -7,7 +7,8 @@ cut exactly at the target, after as many whole passes as the target holds.
 The order is found without holding a source in one task: the key range of a
 source is divided into about as many buckets as a bucket has rows (the square
 root of the source's rows), sizes are summed per bucket, the sums are added up
-along the buckets, and rows are only sorted within their bucket.
+along the buckets, and rows are only sorted within the bucket that reaches the
+target.  The key found there tells every document, where it lies, what it gives.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from emberlens.llm.common import WORD, unit_draw, unused, whole_text
+from emberlens.llm.common import WORD, stored, unused, whole_text
+from emberlens.operators.joins import broadcast_if_small
 
 
 def text_size(column: str = "text") -> Column:
@@ -60,31 +62,48 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     ``taken`` counts repeats; the document at which a source's target is
     reached gives only its first words.  Null texts and texts without words
-    have size 0 and give nothing; a null source is a source of its own.  Equal
-    rows are told apart only by place, so which of them is cut makes no
-    difference.  Input columns named like an added one are replaced.  The same
-    rows give the same mix however they are partitioned.
+    have size 0 and give nothing; a null source is a source of its own.  Rows
+    that repeat id and text take the same; if the target is reached at such
+    rows, they share what is left, rounded down.  Input columns named like an
+    added one are replaced.  The same rows give the same mix however they are
+    partitioned.
     """
     docs = docs.select(*[c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")])
-    key, bucket, place, before, n_rows, source = unused(docs, "mix_key", "mix_bucket", "mix_place", "mix_before", "mix_rows", "mix_source")
-    sized = docs.withColumn("size", text_size())
-    targets = source_targets(sized.select("source", "size"), weights, share, most).select(
-        F.col("source").alias(source), F.col("place").alias(place), "source_size", F.col("n_rows").alias(n_rows), "target")
-    placed = sized.join(targets, sized["source"].eqNullSafe(targets[source])).drop(source)
-    buckets = F.ceil(F.sqrt(F.col(n_rows)))
-    placed = (placed.withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text"))
-              .withColumn(bucket, F.ceil(unit_draw(F.col(key)) * buckets)))
-    sums = placed.groupBy(place, bucket).agg(F.sum("size").alias(before))
-    along = W.partitionBy(place).orderBy(bucket).rowsBetween(W.unboundedPreceding, -1)
-    offsets = sums.withColumn(before, F.coalesce(F.sum(before).over(along), F.lit(0)))
-    within = W.partitionBy(place, bucket).orderBy(key, "doc_id", "size")
-    ahead = F.sum("size").over(within.rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
-    mixed = placed.withColumn(key, ahead).join(offsets, [place, bucket]).withColumn(before, F.col(before) + F.col(key))
+    key, source, passes, cut, left = unused(docs, "mix_key", "mix_source", "mix_passes", "mix_cut", "mix_left")
+    sized = docs.withColumn("size", text_size()).withColumn(key, F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1))
+    # Texts stay where they are: all that is sorted and summed are their sizes.
+    sizes = stored(sized.select("source", "size", F.col(key).alias("key")), "mix-sizes")
+    ends = broadcast_if_small(stored(_pass_ends(sizes, source_targets(sizes, weights, share, most)), "mix-ends").select(
+        F.col("source").alias(source), "source_size", "target", F.col("passes").alias(passes), F.col("cut").alias(cut), F.col("left").alias(left)))
+    mixed = sized.join(ends, sized["source"].eqNullSafe(ends[source]))
+    again = F.when(F.col(key) < F.col(cut), F.col("size")).when(F.col(key) == F.col(cut), F.least("size", left)).otherwise(0)
+    return mixed.withColumn("taken", (F.col(passes) * F.col("size") + again).cast("long")).drop(key, source, passes, cut, left)
+
+
+def _pass_ends(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with the whole ``passes`` over each source and where its last, partial one ends.
+
+    Documents with a key below ``cut`` are taken once more, those at it give
+    ``left`` words each; ``cut`` is null if whole passes reach the target.
+    """
     whole = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(whole / F.col("source_size"))).otherwise(0)
-    part = whole - passes * F.col("source_size") - F.col(before)
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), part))
-    return mixed.withColumn("taken", taken.cast("long")).drop(key, bucket, place, before, n_rows)
+    targets = stored(targets.withColumn("passes", passes.cast("long")).withColumn("part", whole - F.col("passes") * F.col("source_size")), "mix-targets")
+    places = broadcast_if_small(targets.select(F.col("source").alias("of"), "place", "n_rows", "part").where("part > 0"))
+    bucket = F.floor(F.col("key") / F.lit(float(1 << 63)) * F.ceil(F.sqrt("n_rows")))
+    placed = sizes.join(places, sizes["source"].eqNullSafe(places["of"])).select("place", "part", "key", "size", bucket.alias("bucket"))
+
+    def reached(sums: DataFrame, along: str) -> DataFrame:
+        """The one row per source whose words reach its target, with the words ``before`` it."""
+        order = W.partitionBy("place").orderBy(along).rowsBetween(W.unboundedPreceding, -1)
+        before = F.col("start") + F.coalesce(F.sum("words").over(order), F.lit(0))
+        return sums.withColumn("before", before).where((F.col("before") < F.col("part")) & (F.col("part") <= F.col("before") + F.col("words")))
+
+    buckets = placed.groupBy("place", "part", "bucket").agg(F.sum("size").alias("words")).withColumn("start", F.lit(0))
+    last = reached(buckets, "bucket").select("place", "bucket", F.col("before").alias("start"))
+    keys = placed.join(last, ["place", "bucket"]).groupBy("place", "part", "start", "key").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("copies"))
+    cuts = reached(keys, "key").select("place", F.col("key").alias("cut"), F.floor((F.col("part") - F.col("before")) / F.col("copies")).alias("left"))
+    return targets.join(cuts, "place", "left")
 
 
 def repeat_as_taken(mixed: DataFrame) -> DataFrame:

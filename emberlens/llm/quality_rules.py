@@ -11,6 +11,8 @@ over a table of numbers; no group has to fit one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -18,16 +20,18 @@ from pyspark.sql import functions as F
 from emberlens.llm.common import SPACE, stored, unused, whole_text
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals"]
-# The vector, and for each part a deviation that is never unusual: most documents have, say, no
-# symbol at all, and a spread of zero would make any symbol an outlier.
+# The vector, and for each part two spreads.  The first is never unusual: most documents have, say,
+# no symbol at all, and a spread of zero would make any symbol an outlier.  The second is what ordinary
+# prose shows at most; it counts like PRIOR_ROWS documents, so that it decides in small groups only.
 VECTOR = {
-    "ln(word_chars / n_words)": 0.05,
-    "ln(1 + n_symbols / n_words)": 0.05,
-    "ln(1 + n_marks / n_words)": 0.05,
-    "ln(1 + n_capitals / n_words)": 0.07,
-    "n_dup_lines / n_words": 0.01,
-    "n_repeat_words / n_words": 0.1,
+    "ln(word_chars / n_words)": (0.05, 0.1),
+    "ln(1 + n_symbols / n_words)": (0.05, 0.05),
+    "ln(1 + n_marks / n_words)": (0.05, 0.05),
+    "ln(1 + n_capitals / n_words)": (0.07, 0.1),
+    "n_dup_lines / n_words": (0.01, 0.01),
+    "n_repeat_words / n_words": (0.1, 0.1),
 }
+PRIOR_ROWS = 20
 SUBSET = 0.75
 # Makes the covariance of the nearest three quarters of a 6-dimensional normal sample that of the whole.
 CONSISTENCY = 1.36
@@ -44,23 +48,19 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     such a name are replaced.
     """
     keep = [c for c in docs.columns if c.lower() not in COUNTS]
-    whole, words, lines, windows, repeated, bits = unused(docs, "whole", "words", "lines", "windows", "repeated", "bits")
+    whole, words, lines, windows, repeated = unused(docs, "whole", "words", "lines", "windows", "repeated")
     out = docs.select(*keep, whole_text().alias(whole))
     out = out.withColumn(words, F.array_remove(F.split(whole, SPACE), "")).withColumn("n_words", F.size(words).cast("long"))
     out = out.withColumn(lines, F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     out = out.withColumn(windows, F.expr(
         f"transform({words}, (w, i) -> xxhash64(w, get({words}, i + 1), get({words}, i + 2)))"))
     out = out.withColumn(windows, F.when(F.col("n_words") > 2, F.slice(windows, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))))
-    # Where windows repeat, each becomes one number, its hash above its position; sorting then brings equal ones together.
-    out = out.withColumn(bits, F.length(F.bin("n_words")).cast("int"))
+    # Where windows repeat, sorting their hashes with their places brings equal ones together.
     out = out.withColumn(windows, F.expr(
-        f"if(size(array_distinct({windows})) < size({windows}),"
-        f" sort_array(transform({windows}, (w, i) -> shiftleft(w, {bits}) | i)), null)"))
+        f"if(size(array_distinct({windows})) < size({windows}), sort_array(transform({windows}, (w, i) -> struct(w, i))), null)"))
     out = out.withColumn(repeated, F.expr(
-        f"filter({windows}, (w, i) -> shiftright(w, {bits}) = shiftright(get({windows}, i - 1), {bits})"
-        f" or shiftright(w, {bits}) = shiftright(get({windows}, i + 1), {bits}))"))
-    covered = F.expr(f"size(array_distinct(flatten(transform({repeated}, w -> transform(array(0, 1, 2),"
-                     f" i -> (w & (shiftleft(1L, {bits}) - 1)) + i)))))")
+        f"filter({windows}, (w, i) -> w.w = get({windows}, i - 1).w or w.w = get({windows}, i + 1).w)"))
+    covered = F.expr(f"size(array_distinct(flatten(transform({repeated}, w -> array(w.i, w.i + 1, w.i + 2)))))")
     counts = {
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(whole, F.lit("[#*$%&|<>]")),
@@ -79,14 +79,15 @@ def base_failed() -> Column:
 
 def _factor(moments: DataFrame, p: int) -> DataFrame:
     """Turn ``n``, sums ``s_i`` and products ``q_i_j`` into a centre, a Cholesky factor and the log determinant."""
-    floors = list(VECTOR.values())
+    floors, usual = [v[0] for v in VECTOR.values()], [v[1] for v in VECTOR.values()]
+    own = F.col("n") / (F.col("n") + PRIOR_ROWS)
     out = moments
     for i in range(p):
         out = out.withColumn(f"m_{i}", F.col(f"s_{i}") / F.col("n"))
     for i in range(p):
         for j in range(i + 1):
             value = (F.col(f"q_{i}_{j}") / F.col("n") - F.col(f"m_{i}") * F.col(f"m_{j}")) * F.col("scale")
-            value = value + (floors[i] ** 2 if i == j else 0.0)
+            value = value * own + ((1 - own) * usual[i] ** 2 + floors[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             out = out.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(floors[i] ** 2 / 4))) if i == j else value / F.col(f"l_{j}_{j}"))
@@ -121,9 +122,9 @@ def fit_estimates(points: DataFrame, p: int) -> DataFrame:
     for i in range(p):
         central = central & F.col(f"x_{i}").between(F.col(f"r_{i}")[0], F.col(f"r_{i}")[1])
     first = _moments(rows.join(middle, "cell").where((F.col("start") == 0) | central), p, CONSISTENCY)
-    estimates, last = stored(_factor(first, p), "estimates"), None
-    while True:
-        near = _distance(rows.join(estimates, ["cell", "start"]), p).withColumn(
+    moving, settled = stored(_factor(first, p), "estimates"), []
+    while not moving.isEmpty():
+        near = _distance(rows.join(moving, ["cell", "start"]), p).withColumn(
             "ring", F.floor(F.log(F.col("distance") + 1e-9) * 64))
         along = W.partitionBy("cell", "start").orderBy("ring")
         total = F.sum("rows").over(W.partitionBy("cell", "start"))
@@ -131,24 +132,25 @@ def fit_estimates(points: DataFrame, p: int) -> DataFrame:
             "inner", F.sum("rows").over(along) - F.col("rows") < SUBSET * total)
         edge = rings.where("inner").groupBy("cell", "start").agg(F.max("ring").alias("edge"))
         subset = near.join(edge, ["cell", "start"]).where("ring <= edge").select("cell", "start", *[f"x_{i}" for i in range(p)])
-        estimates = stored(_factor(_moments(subset, p, CONSISTENCY), p), "estimates")
-        size = estimates.agg(F.sum("log_det")).first()[0]
-        # The sum is null without rows; else it falls until the subsets stay the same.
-        if size is None or last is not None and not size < last - 1e-3 * abs(last):
-            break
-        last = size
+        before = moving.select("cell", "start", F.col("log_det").alias("before"))
+        found = stored(_factor(_moments(subset, p, CONSISTENCY), p).join(before, ["cell", "start"]), "estimates")
+        # Each group goes on for as long as its own determinant falls.
+        falls = F.col("log_det") < F.col("before") - 1e-3
+        settled.append(found.where(~falls).drop("before"))
+        moving = found.where(falls).drop("before")
+    estimates = reduce(DataFrame.unionByName, settled, moving)
     best = W.partitionBy("cell").orderBy("log_det", "start")
     return estimates.withColumn("nth", F.row_number().over(best)).where("nth = 1").drop("nth", "start", "log_det")
 
 
-def judge_quality(docs: DataFrame, smallest_group: int = 100, cutoff: float = 40.0) -> DataFrame:
+def judge_quality(docs: DataFrame, cutoff: float = 40.0) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``distance`` and ``kept``.
 
     Returns ``doc_id, lang, source``, the counts of :func:`text_statistics` and
     the verdict.  Documents that fail the base rules aren't used for the
-    estimates.  Groups of a language and source with fewer than
-    ``smallest_group`` others are estimated together.  A null language or
-    source is a value of its own.  Documents whose squared distance exceeds
+    estimates.  No verdict depends on other languages or sources; where a group
+    has few documents, usual spreads (see ``VECTOR``) stand in for its own.  A
+    null language or source is a value of its own.  Documents whose squared distance exceeds
     ``cutoff`` are rejected.  Null, empty and short texts fail the base rules;
     repeated rows are judged alike; an empty table gives an empty result.
     """
@@ -159,9 +161,6 @@ def judge_quality(docs: DataFrame, smallest_group: int = 100, cutoff: float = 40
     cell = F.xxhash64(F.coalesce("lang", F.lit("")), F.isnull("lang"), F.coalesce("source", F.lit("")), F.isnull("source"))
     points = counts.where(~F.col("base_failed")).withColumn("n_words", some).withColumn("cell", cell)
     vector = [F.expr(e).alias(f"x_{i}") for i, e in enumerate(VECTOR)]
-    rare = points.groupBy("cell").count().where(F.col("count") < smallest_group).select(F.col("cell").alias("rare"))
-    points = points.join(rare, points["cell"] == rare["rare"], "left").withColumn(
-        "cell", F.when(F.col("rare").isNull(), F.col("cell")).otherwise(F.lit(0)))
     columns = ["doc_id", "lang", "source", "text_hash", *COUNTS, "base_failed"]
     points = points.select("cell", *columns, *vector)
     far = _distance(points.join(fit_estimates(points.select("cell", *[f"x_{i}" for i in range(p)]), p), "cell"), p)

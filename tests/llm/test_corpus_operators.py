@@ -1,7 +1,10 @@
 """Corpus operators against plain Python on made-up rows, odd ones included."""
 
+import math
 import os
 import random
+import time
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -65,7 +68,7 @@ def test_near_copies(docs, rows):
 
 
 def test_statistics_and_verdicts(docs, rows):
-    found = quality_rules.judge_quality(docs, smallest_group=20).collect()
+    found = quality_rules.judge_quality(docs).collect()
     assert len(found) == len(rows)
     for r in found:
         n = brute.statistics(rows[r["doc_id"]]["text"])
@@ -113,6 +116,40 @@ def test_mix(docs, rows):
     assert words == sum(taken.values())
 
 
+def test_mix_is_cut_in_hash_order(spark):
+    """Against a plain running sum over the same order, with rows that repeat id and text."""
+    chance = random.Random(4)
+    texts = [(i, "w " * chance.randrange(30), chance.choice(["a", "a", "b", None])) for i in range(500)]
+    docs = spark.createDataFrame(texts + texts[:50], "doc_id long, text string, source string")
+    keyed = docs.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(17), "doc_id", "text"), 1)).collect()
+    found = {}
+    for r in mixing.mix_sources(docs.repartition(7)).collect():
+        found.setdefault((r["doc_id"], r["source"]), []).append((r["taken"], round(r["target"])))
+    for source in ("a", "b", None):
+        rows = sorted((r["key"], r["doc_id"], len(r["text"].split())) for r in keyed if r["source"] == source)
+        passes, left = divmod(found[rows[0][1], source][0][1], sum(r[2] for r in rows))
+        for _, same in groupby(rows):
+            same = list(same)
+            share = min(same[0][2], max(0, left) // len(same))
+            left -= same[0][2] * len(same)
+            assert [t for t, _ in found[same[0][1], source]] == [passes * same[0][2] + share] * len(same)
+
+
+def test_repeated_words_of_a_long_text(spark):
+    """Two million words, of which only the first window comes again."""
+    docs = spark.range(1).select(F.lit(1).alias("doc_id"), F.concat(F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(2_000_000)), lambda i: i.cast("string")), " "), F.lit(" 1 2 3")).alias("text"))
+    assert quality_rules.text_statistics(docs).first()["n_repeat_words"] == 6
+
+
+def test_verdicts_do_not_depend_on_other_sources(spark, docs):
+    other = docs.withColumn("source", F.lit("new")).withColumn("doc_id", F.col("doc_id") + 10_000)
+    alone = {r["doc_id"]: (r["kept"], r["distance"]) for r in quality_rules.judge_quality(docs).collect()}
+    among = {r["doc_id"]: (r["kept"], r["distance"]) for r in quality_rules.judge_quality(docs.unionByName(other)).collect()}
+    for i, (kept, distance) in alone.items():
+        assert among[i][0] == kept and (distance is None or among[i][1] == pytest.approx(distance, rel=1e-3))
+
+
 def test_shards(docs, rows):
     found = sharding.assign_shards(docs).collect()
     for r in found:
@@ -164,7 +201,35 @@ def test_urls(spark):
     found = {r["page_id"]: (r["host"], r["path"], r["rule"]) for r in url_filter.judge_urls(pages).collect()}
     assert found == {0: ("a.com", "/x", "com/"), 1: ("example.com", "/en/1", "example.com/en/"), 2: ("www.example.com", "/en/2", "www.example.com/en/"),
                      3: ("b.net", "/es/", "net/es/"), 4: ("b.net", "/de", None), 5: ("", "", None), 6: ("", "", None), 7: ("xcom", "/en/", None)}
-    assert url_filter.Segmenter({"some": 5, "word": 3, "words": 4, "s": 1}).split("somewords") == ("some", "words")
+    assert url_filter.judge_urls(pages.where("false")).count() == 0
+
+
+def test_names_split_into_the_most_probable_words(spark):
+    """Against every way to cut a name; rare words, names without any known word, and one too long for a host."""
+    chance = random.Random(8)
+    counts = {"".join(chance.choice("abc") for _ in range(chance.randint(1, 4))): chance.randint(1, 500) for _ in range(40)}
+    names = {"".join(chance.choice("abcd") for _ in range(chance.randint(1, 9))) for _ in range(60)} | {"zz", "ab" * 40}
+    total = sum(counts.values())
+
+    def score(words):
+        return sum(math.log(counts[w] / total) if w in counts else -len(w) * math.log(10 * total) for w in words)
+
+    found = url_filter.split_names(spark.createDataFrame([(n,) for n in names] * 2, "name string"),
+                                   spark.createDataFrame(list(counts.items()), "word string, n long"))
+    found = {r["name"]: r["words"] for r in found.collect()}
+    assert found.keys() == names and found["ab" * 40] == ["ab" * 40]
+    for name in names - {"ab" * 40}:
+        ways = [[name[a:b] for a, b in zip((0, *cuts), (*cuts, len(name)))] for n in range(len(name)) for cuts in combinations(range(1, len(name)), n)]
+        assert "".join(found[name]) == name and score(found[name]) == pytest.approx(max(map(score, ways)))
+
+
+def test_visible_text():
+    page = "<p>one<script a='b'> if (a < b) hidden </SCRIPT >two<style>x</style><br/>three < four <script>five"
+    assert url_filter.visible_text(page).split() == ["one", "two", "three", "<", "four", "five"]
+    start = time.monotonic()
+    for part in ("<script>", "<script", "<", "<style></script>", "</script "):
+        url_filter.visible_text(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 20
 
 
 def test_names_that_no_rule_decides(spark):
