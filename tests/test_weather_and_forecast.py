@@ -1,13 +1,17 @@
 """Nearest weather against all pairs; what the forecast and the weather comparison promise."""
 
 import datetime as dt
+import math
+import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberlens.operators.nearest import nearest_rows
 from emberlens.plans import forecast, jobs, weather
-from emberlens.sources.archive import fire_reports
+from emberlens.sources.archive import fire_reports, weather_daily
 
 
 @pytest.mark.parametrize("first", [1, 3])
@@ -31,6 +35,49 @@ def test_nearest_observation_of_the_day(spark, first):
     assert {r["objectid"]: (r["obs_id"], r["distance_deg"], r["temp_c"]) for r in found.collect()} == expected
 
 
+def test_nearest_rows_match_all_pairs():
+    """Tiles leave out no point: crowded and lone places, equal distances, missing places, no points."""
+    chance = np.random.default_rng(3)
+    x, y = np.concatenate([chance.normal(40, 0.01, (900, 2)), chance.integers(0, 80, (600, 2))]).T
+    px, py = np.concatenate([chance.normal(40, 0.01, (300, 2)), chance.integers(0, 80, (200, 2))]).T
+    x[7] = np.nan
+    at, apart = nearest_rows(x, y, px, py)
+    every = np.sqrt((x[:, None] - px) ** 2 + (y[:, None] - py) ** 2)
+    placed = np.arange(len(x)) != 7
+    assert (at[placed] == every[placed].argmin(axis=1)).all() and (apart[placed] == every[placed].min(axis=1)).all()
+    assert at[7] == -1 and (nearest_rows(x, y, px[:0], py[:0])[0] == -1).all()
+
+
+def _rows_stored(spark, run) -> int:
+    """Rows of the intermediate tables that ``run`` leaves under the checkpoint folder."""
+    folder = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "tables")
+    tables = lambda: set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    before = tables()
+    run()
+    return sum(spark.read.parquet(os.path.join(folder, t)).count() for t in tables() - before)
+
+
+def test_weather_is_matched_without_stored_copies_of_the_fires(spark, sf001):
+    raw, observed = fire_reports(spark, sf001), weather_daily(spark, sf001)
+    n = raw.select("objectid").distinct().count()
+    found = []
+    assert _rows_stored(spark, lambda: found.append(weather.fire_weather(raw, observed).count())) < n / 10
+    assert found == [n]
+
+
+def test_readings_stay_as_observed(spark):
+    """A missing reading stays null and one that is not a number stays so; copies of a fire give one row."""
+    observed = spark.createDataFrame([(5, 1, dt.date(2001, 1, 1), 40.0, -100.0, float("nan"), None, 3.0, 0.0)],
+                                     "obs_id long, station_id long, obs_date date, latitude double, longitude double, "
+                                     "temp_c double, humidity_pct double, wind_kmh double, rain_mm double")
+    fires = [(1, "2451910.5", "40.0", "-103.0")] * 2 + [(2, "2451911.5", "40.0", "-103.0"), (3, "2451910.5", None, "-103.0"), (4, None, "1", "1")]
+    raw = spark.createDataFrame(fires, "objectid long, discovery_date string, latitude string, longitude string")
+    rows = {r["objectid"]: tuple(r)[1:] for r in weather.fire_weather(raw, observed).collect()}
+    assert weather.fire_weather(raw, observed).count() == len(rows) == 4
+    assert rows[1][:2] == (5, 3.0) and math.isnan(rows[1][2]) and rows[1][3:] == (None, 3.0, 0.0)
+    assert rows[2] == rows[3] == rows[4] == (None,) * 6
+
+
 def test_forecast(spark, sf001):
     raw = fire_reports(spark, sf001)
     rows = forecast.fire_risk_forecast(raw).collect()
