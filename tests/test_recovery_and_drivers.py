@@ -15,7 +15,8 @@ from emberlens.streaming import feed_streams
 from tests.compare import assert_same, duckdb_result
 
 
-def test_nearest_in_group_matches_all_pairs(spark):
+@pytest.mark.parametrize("at_once", [40, 50_000])
+def test_nearest_in_group_matches_all_pairs(spark, at_once):
     """Crowded places, equal distances, groups without points, nulls and far-off places."""
     chance = random.Random(5)
     crowd = [(f"g{i % 2}", 40 + chance.randrange(60) / 1e5, -100 + chance.randrange(60) / 1e5) for i in range(400)]
@@ -24,7 +25,7 @@ def test_nearest_in_group_matches_all_pairs(spark):
     queries = [(g, 40 + chance.uniform(-d, d), -100 + chance.uniform(-d, d)) for d in (1e-4, 0.01, 30) for g in ("g0", "g1", "none") for _ in range(15)]
     queries += [("g1", float(x), -100.5) for x in range(20, 60)] + [("g0", None, 2.0)]
     found = nearest_in_group(spark.createDataFrame(points, "group string, x double, y double, key long"),
-                             spark.createDataFrame(queries, "group string, x double, y double"))
+                             spark.createDataFrame(queries, "group string, x double, y double"), at_once=at_once)
     expected = {}
     for g, x, y in queries:
         options = [(round(((px - x) ** 2 + (py - y) ** 2) ** 0.5, 6), key) for pg, px, py, key in points if x is not None and pg == g and px is not None]
@@ -33,6 +34,19 @@ def test_nearest_in_group_matches_all_pairs(spark):
     assert {(r["group"], r["x"], r["y"]): (r["distance"], r["key"]) for r in found.collect()} == expected
 
 
+def test_few_places_meet_a_second_tile(spark):
+    """The search costs about one tile per place, not one meeting with every part of its group."""
+    chance = random.Random(8)
+    spread = lambda n: [("g", chance.uniform(25, 50), chance.uniform(-120, -70), i) for i in range(n)]
+    kinds = "group string, x double, y double, key long"
+    folder = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "tables")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert nearest_in_group(spark.createDataFrame(spread(8000), kinds), spark.createDataFrame(spread(2000), kinds), at_once=1000).count() == 2000
+    second = [t for t in set(os.listdir(folder)) - before if t.startswith("places-near-borders")]
+    met = spark.read.parquet(os.path.join(folder, second[0])).count()
+    assert 0 < met < 1000
+
+
 def test_missing_causes_are_filled(spark, sf001):
     raw, causes = fire_reports(spark, sf001), cause_codes(spark, sf001)
     rows = recovery.missing_cause_fill(raw, causes).collect()
