@@ -65,6 +65,12 @@ def test_weather_is_matched_without_stored_copies_of_the_fires(spark, sf001):
     assert found == [n]
 
 
+def test_dry_spells_need_no_stored_copies_of_the_fires(spark, sf001):
+    raw, observed = fire_reports(spark, sf001), weather_daily(spark, sf001)
+    spells = lambda: weather.dry_spell_fire_rate(weather.fire_weather(raw, observed), observed).collect()
+    assert _rows_stored(spark, spells) < raw.count() / 10
+
+
 def test_readings_stay_as_observed(spark):
     """A missing reading stays null and one that is not a number stays so; copies of a fire give one row."""
     observed = spark.createDataFrame([(5, 1, dt.date(2001, 1, 1), 40.0, -100.0, float("nan"), None, 3.0, 0.0)],
