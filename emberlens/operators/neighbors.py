@@ -14,7 +14,8 @@ the block holds every point, so the search always finishes with the exact
 answer.  Exact coordinate duplicates in the training data are
 thinned to the k lowest keys per coordinate first, because no query can
 prefer a higher key at the same place; this bounds the work a pile of
-identical points can cause.
+identical points can cause.  Both sides of every join grow with the data, so
+they are merged and never gathered on the driver for a broadcast.
 
 ``majority_vote`` turns neighbour lists into a predicted label.
 """
@@ -54,7 +55,7 @@ def _local_start(train: DataFrame, queries: DataFrame, x: str, y: str, k: int, e
     ).agg(F.count(F.lit(1)).alias("_c"))
     located = queries.withColumn("_fx", F.floor(F.col("_qx") / fine)).withColumn("_fy", F.floor(F.col("_qy") / fine))
     need = F.lit(fine) * F.sqrt(F.lit(k / 2.0) / F.greatest(F.coalesce(F.col("_c"), F.lit(0)), F.lit(1)))
-    return located.join(density, ["_fx", "_fy"], "left").select(
+    return located.join(density.hint("merge"), ["_fx", "_fy"], "left").select(
         "_q", "_qx", "_qy",
         F.least(F.lit(extent), F.greatest(F.lit(extent / 65536.0), need)).alias("_need"),
     )
@@ -108,7 +109,7 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
                 (F.floor(F.col("_qx") / cell).cast("long") + F.col("_o.dx")).alias("_cx"),
                 (F.floor(F.col("_qy") / cell).cast("long") + F.col("_o.dy")).alias("_cy"),
             )
-            pairs = block.join(cells, ["_cx", "_cy"]).select(
+            pairs = block.join(cells.hint("merge"), ["_cx", "_cy"]).select(
                 "_q", "_n", "_p",
                 ((F.col("_qx") - F.col("_nx")) ** 2 + (F.col("_qy") - F.col("_ny")) ** 2).alias("d2"),
             )
@@ -122,12 +123,12 @@ def grid_knn(train: DataFrame, test: DataFrame, k: int, x: str = "x", y: str = "
                 done = status.select("_q")
             else:
                 done = status.where((F.col("c") == k) & (F.col("far") < F.lit(cell * cell))).select("_q")
-            parts.append(ranked.join(done, "_q", "left_semi"))
+            parts.append(ranked.join(done.hint("merge"), "_q", "left_semi"))
             if final:
                 break
             # A query with k candidates has all its neighbours within the k-th
             # candidate distance, so it next needs a cell wider than that.
-            unsettled = active.join(done, "_q", "left_anti").join(status, "_q", "left").select(
+            unsettled = active.join(done.hint("merge"), "_q", "left_anti").join(status.hint("merge"), "_q", "left").select(
                 "_q", "_qx", "_qy",
                 F.when(F.col("c") == k, F.greatest(F.lit(2.0 * cell), F.sqrt("far") * F.lit(1.0 + 1e-9)))
                 .otherwise(F.lit(2.0 * cell)).alias("_need"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.parsing import num, to_float, to_int
+from emberlens.operators.lineage import materialize
 from emberlens.operators.neighbors import grid_knn, majority_vote
 from emberlens.sources.archive import records
 
@@ -37,7 +38,7 @@ def knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015) -> DataFrame
     test = usable.where(F.col("year") == test_year)
     neighbours = grid_knn(train, test.select(F.col("objectid").alias("key"), "x", "y"), k)
     votes = majority_vote(neighbours)
-    return test.join(votes, test["objectid"] == votes["query"]).select(
+    return test.join(votes.hint("merge"), test["objectid"] == votes["query"]).select(
         "objectid", "stat_cause_code", F.col("predicted").cast("int").alias("predicted_cause"),
         (F.col("predicted") == F.col("stat_cause_code")).alias("correct"),
     )
@@ -59,7 +60,8 @@ def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015, candi
     rec = records(raw, "latitude", "longitude", "stat_cause_code", "fire_year", "discovery_doy", "fire_size",
                   "state", "fire_size_class")
     doy = to_int("discovery_doy").cast("double")
-    typed = rec.select(
+    # Fitting and searching read these rows many times.
+    typed = materialize(rec.select(
         F.col("objectid").cast("long").alias("key"),
         num("latitude").alias("lat"),
         num("longitude").alias("lon"),
@@ -70,7 +72,7 @@ def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015, candi
         F.log1p(F.greatest(num("fire_size"), F.lit(0.0))).alias("log_size"),
         F.coalesce(F.col("state"), F.lit("")).alias("state"),
         F.coalesce(F.col("fire_size_class"), F.lit("")).alias("size_class"),
-    ).na.drop()
+    ).na.drop(), "knn-attributes")
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["state", "size_class"], outputCols=["state_i", "class_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["state_i", "class_i"], outputCols=["state_v", "class_v"], handleInvalid="keep"),
@@ -82,25 +84,26 @@ def approx_knn_classify(raw: DataFrame, k: int = 5, test_year: int = 2015, candi
     train_rows = typed.where(F.col("year") < test_year)
     model = pipeline.fit(train_rows)
     plane = vector_to_array("plane")
-    train = model.transform(train_rows).select("key", "label", vector_to_array("features").alias("f"),
-                                               plane[0].alias("x"), plane[1].alias("y"))
+    # Features stay sparse vectors, a fifth the size of arrays, until two rows are compared.
+    train = model.transform(train_rows).select("key", "label", F.col("features").alias("f"), plane[0].alias("x"), plane[1].alias("y"))
     test = model.transform(typed.where(F.col("year") == test_year)).select(
-        "key", "label", vector_to_array("features").alias("f"), plane[0].alias("x"), plane[1].alias("y"))
+        "key", "label", F.col("features").alias("f"), plane[0].alias("x"), plane[1].alias("y"))
     shortlist = grid_knn(train.select("key", "x", "y", "label"), test.select("key", "x", "y"),
                          k * candidates_per_neighbour)
     distance = F.aggregate(
-        F.zip_with(F.col("qf"), F.col("nf"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
+        F.zip_with(vector_to_array("qf"), vector_to_array("nf"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
     )
+    # Both sides grow with the archive, so neither may be gathered on the driver for a broadcast.
     scored = (
-        shortlist.join(test.select(F.col("key").alias("query"), F.col("f").alias("qf")), "query")
-        .join(train.select(F.col("key").alias("neighbour"), F.col("f").alias("nf")), "neighbour")
+        shortlist.join(test.select(F.col("key").alias("query"), F.col("f").alias("qf")).hint("merge"), "query")
+        .join(train.select(F.col("key").alias("neighbour"), F.col("f").alias("nf")).hint("merge"), "neighbour")
         .select("query", "neighbour", "label", distance.alias("d2"))
     )
     top = scored.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("d2", "neighbour"))).where(
         F.col("rank") <= k
     )
-    votes = majority_vote(top).join(top.groupBy("query").agg(F.count(F.lit(1)).alias("neighbours")), "query")
-    return test.join(votes, test["key"] == votes["query"], "left").select(
+    votes = majority_vote(top).join(top.groupBy("query").agg(F.count(F.lit(1)).alias("neighbours")).hint("merge"), "query")
+    return test.join(votes.hint("merge"), test["key"] == votes["query"], "left").select(
         F.col("key").alias("objectid"), F.col("label").alias("stat_cause_code"),
         F.col("predicted").cast("int").alias("predicted_cause"),
         F.coalesce(F.col("predicted") == F.col("label"), F.lit(False)).alias("correct"),

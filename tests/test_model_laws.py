@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from emberlens.operators.clustering import elbow, fit_kmeans, nearest
-from emberlens.plans import jobs
+from emberlens.plans import jobs, neighbors
 from emberlens.plans.sql import reference_sql
 from tests.compare import duckdb_result
 
@@ -183,3 +183,15 @@ def test_approx_knn_covers_test_fires_and_beats_the_majority_class(spark, sf001)
     assert r.n == exact.count() and r.most <= 5
     assert r.covered >= 0.95
     assert r.acc >= majority - 0.02
+
+
+def test_approx_knn_gathers_no_side_on_the_driver(spark, capsys):
+    # Made-up fires: 40 earlier ones on a line and 4 of the tested year.
+    fires = spark.range(44).selectExpr(
+        "id AS objectid", "string(30 + id / 10) AS latitude", "string(-100 - id % 7) AS longitude", "string(1 + id % 2) AS stat_cause_code",
+        "if(id < 40, '2014', '2015') AS fire_year", "string(1 + id) AS discovery_doy", "'1.5' AS fire_size", "if(id % 3 = 0, 'TX', 'OK') AS state", "'B' AS fire_size_class")
+    out = neighbors.approx_knn_classify(fires)
+    out.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(r.objectid, r.neighbours) for r in out.collect()} == {(i, 5) for i in range(40, 44)}
