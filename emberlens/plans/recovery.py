@@ -47,6 +47,8 @@ CAUSE_TEXT = ["state", "source_system_type", "fire_size_class", "owner_code"]
 CAUSE_NUMBERS = ["latitude", "longitude", "fire_year", "discovery_doy", "fire_size"]
 # Stands for a missing number: far from all others, so that trees can tell it apart.
 MISSING = -1000.0
+# Fires that one task learns from.  A forest keeps them many times as large as they are stored, so files are no measure.
+ROWS_PER_TASK = 100_000
 
 
 def missing_cause_fill(raw: DataFrame, causes: DataFrame) -> DataFrame:
@@ -71,10 +73,11 @@ def missing_cause_fill(raw: DataFrame, causes: DataFrame) -> DataFrame:
     rows = materialize(rows.withColumn("label", F.array_position(known, F.col("recorded_cause")).cast("double") - 1), "cause-attributes")
     train = rows.where("recorded_cause is not null and side = 'train'")
     wanted = rows.where("recorded_cause is null or side = 'test'")
-    if train.isEmpty():
+    n_train = train.count()
+    if not n_train:
         return wanted.select("objectid", "recorded_cause", F.lit(None).cast("int").alias("predicted_cause"), F.lit(None).cast("double").alias("probability"))
     encoding = Pipeline(stages=encoding_stages(CAUSE_TEXT, [*CAUSE_NUMBERS, "hour"], None, category_invalid="keep")).fit(train)
-    model = forest(max_depth=8).fit(encoding.transform(train))
+    model = forest(max_depth=8).fit(encoding.transform(train.repartition(-(-n_train // ROWS_PER_TASK), "objectid")))
     place = F.col("prediction").cast("int") + 1
     return model.transform(encoding.transform(wanted)).select(
         "objectid", "recorded_cause", F.element_at(known, place).alias("predicted_cause"),

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from emberlens.operators.models import forest
 from emberlens.operators.nearest import nearest_in_group
 from emberlens.plans import jobs, recovery, severity
 from emberlens.plans.sql import reference_sql
@@ -102,3 +103,24 @@ def test_surge_warnings_survive_batches_and_restart(spark, sf001, tmp_path):
     found = feed_streams.stream_surge_warning(spark, source, fire_reports(spark, sf001), run, max_files_per_trigger=1)
     assert len(os.listdir(os.path.join(run, "sink"))) > 3
     assert_same(found.collect(), found.columns, duckdb_result(sf001, reference_sql("stream_surge_warning")))
+
+
+def test_missing_causes_are_learned_in_tasks_of_bounded_size(spark, monkeypatch):
+    sizes = []
+
+    class Forest:
+        def fit(self, rows):
+            sizes.extend(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+            return forest(max_depth=2).fit(rows)
+
+    monkeypatch.setattr(recovery, "forest", lambda **_: Forest())
+    monkeypatch.setattr(recovery, "ROWS_PER_TASK", 50, raising=False)
+    # Made-up fires of two causes.
+    fires = spark.range(400).selectExpr(
+        "id AS objectid", "string(1 + id % 2) AS stat_cause_code", "'1200' AS discovery_time", "'TX' AS state", "'FED' AS source_system_type",
+        "'B' AS fire_size_class", "'8' AS owner_code", "string(30 + id % 2) AS latitude", "'-100' AS longitude", "'2014' AS fire_year",
+        "string(1 + id % 300) AS discovery_doy", "'1.5' AS fire_size")
+    causes = spark.sql("SELECT 1 AS cause_code, 'Natural' AS cause_group UNION ALL SELECT 2, 'Human'")
+    found = recovery.missing_cause_fill(fires, causes).collect()
+    assert sum(sizes) + len(found) == 400 and max(sizes) < 100
+    assert all(r.predicted_cause == r.recorded_cause for r in found)
