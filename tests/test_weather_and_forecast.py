@@ -71,6 +71,13 @@ def test_dry_spells_need_no_stored_copies_of_the_fires(spark, sf001):
     assert _rows_stored(spark, spells) < raw.count() / 10
 
 
+def test_dry_spells_deal_observations_to_stations_once(spark, sf0001):
+    observed = weather_daily(spark, sf0001)
+    found = weather.fire_weather(fire_reports(spark, sf0001), observed)
+    plan = weather.dry_spell_fire_rate(found, observed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(station_id") == 1
+
+
 def test_readings_stay_as_observed(spark):
     """A missing reading stays null and one that is not a number stays so; copies of a fire give one row."""
     observed = spark.createDataFrame([(5, 1, dt.date(2001, 1, 1), 40.0, -100.0, float("nan"), None, 3.0, 0.0)],
