@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.parsing import num
-from emberlens.operators.joins import broadcast_if_small
+from emberlens.operators.joins import repeated_keys, split_by_keys
 from emberlens.operators.lineage import materialize
 from emberlens.plans.feed import feed_csv_ingest, feed_upsert
 from emberlens.plans.redundancy import redundant_groups
@@ -49,14 +49,13 @@ def fire_record_history(archive: DataFrame, feed: DataFrame) -> DataFrame:
 
     The archive's row comes first, then the valid lines as they arrived; a
     report equal to the one before starts no version.  Null and empty text are
-    equal.  Records that the feed doesn't name have one version and are neither
-    sorted nor compared.
+    equal.  Records that occur once and that the feed doesn't name have one version
+    and are neither shuffled nor compared.
     """
     valid = materialize(feed_csv_ingest(feed).drop("batch_id").withColumnRenamed("arrived_ts", "valid_from"), "valid-lines")
-    named = broadcast_if_small(valid.select("objectid").distinct())
     rows = archive.select(*ARCHIVE_COLUMNS, F.lit(None).cast("long").alias("feed_seq"), F.lit(None).cast("timestamp_ntz").alias("valid_from"))
-    alone = rows.join(named, "objectid", "left_anti").dropDuplicates(["objectid"])
-    reports = rows.join(named, "objectid", "left_semi").dropDuplicates(["objectid"]).unionByName(valid)
+    several, alone = split_by_keys(rows, repeated_keys(archive, "objectid").unionByName(valid.select("objectid")), "objectid")
+    reports = several.dropDuplicates(["objectid"]).unionByName(valid)
     in_order = Window.partitionBy("objectid").orderBy(F.col("valid_from").asc_nulls_first(), F.col("feed_seq").asc_nulls_first())
     content = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ARCHIVE_COLUMNS])
     changed = reports.withColumn("content", content).withColumn("before", F.lag("content").over(in_order)).where(

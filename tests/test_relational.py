@@ -5,6 +5,9 @@ import math
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
+from pyspark.sql import functions as F
+
+from emberlens.operators.joins import split_by_keys
 from emberlens.operators.clustering import score
 from emberlens.operators.models import predict_labels
 from emberlens.operators.relational import (
@@ -47,3 +50,13 @@ def test_predictions_decode_to_original_labels(spark):
     model = DecisionTreeClassifier(maxDepth=2).fit(train)
     out = predict_labels(model, train, ["Lightning", "Arson"]).select("label", "predicted_value").distinct().collect()
     assert sorted((r.label, r.predicted_value) for r in out) == [(0.0, "Lightning"), (1.0, "Arson")]
+
+
+def test_split_by_keys(spark):
+    """Every row is in one part; no listed one, nor a null that is listed, is in the second, and few others are in the first."""
+    rows = spark.range(20_000).select(F.when(F.col("id") > 1, F.col("id")).alias("k"), F.lit("x").alias("v"))
+    listed = rows.where("k % 10 = 0 or k is null")
+    maybe, never = split_by_keys(rows, listed, "k")
+    assert maybe.columns == never.columns == ["k", "v"]
+    assert maybe.count() + never.count() == 20_000 and maybe.count() < 4_000
+    assert never.where("k % 10 = 0 or k is null").isEmpty()

@@ -23,3 +23,9 @@ def test_release_accounts_for_every_record(spark, sf001):
     assert counts["date"] >= 30 and counts["redundant"] > 100 and set(counts) <= {"date", "size", "location", "redundant"}
     assert kept.agg(F.sum("reports")).first()[0] == kept.count() + counts["redundant"]
     assert redundant_groups(merged.join(kept.select("objectid"), "objectid", "left_semi")).isEmpty()
+
+
+def test_history_shuffles_no_record_that_occurs_once(spark, sf0001):
+    """Only repeated and delivered records are collapsed and put in order."""
+    history = releases.fire_record_history(fire_reports(spark, sf0001), report_feed(spark, sf0001))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(objectid") == 2
