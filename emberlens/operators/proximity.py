@@ -44,15 +44,13 @@ def near_groups(points: DataFrame, within: float, part: str = "part", radius: fl
     unique; nulls are not allowed.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
-    placed = points.select(
-        "key", F.col(part).alias("part"), "lat", "lon", (F.cos(lat) * F.cos(lon) * radius).alias("x"),
-        (F.cos(lat) * F.sin(lon) * radius).alias("y"), (F.sin(lat) * radius).alias("z"))
+    space = {"x": F.cos(lat) * F.cos(lon) * radius, "y": F.cos(lat) * F.sin(lon) * radius, "z": F.sin(lat) * radius}
     side = within * 0.57  # the diagonal, 0.987 of the reach, stays below it
-    cube = F.struct(*[F.floor(F.col(c) / side).alias(f"i{c}") for c in "xyz"])
+    cube = F.struct(*[F.floor(space[c] / side).alias(f"i{c}") for c in "xyz"])
+    placed = materialize(points.select("key", F.col(part).alias("part"), "lat", "lon"), "placed")
     # Points at the same place are one point; their smallest key stands for them.
-    placed = materialize(placed.withColumn("cube", cube), "placed")
-    spots = placed.groupBy("part", "cube", "lat", "lon").agg(F.min("key").alias("key"), *[F.first(c).alias(c) for c in "xyz"])
-    spots = materialize(spots, "spots")
+    spots = placed.groupBy("part", "lat", "lon").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("points"))
+    spots = materialize(spots.withColumns({**space, "cube": cube}), "spots")
     cubes = spots.groupBy("part", "cube").agg(F.min(F.struct("key", "lat", "lon")).alias("one"), F.count(F.lit(1)).alias("n"))
 
     # Cubes meet in blocks; one near a block's border also visits the neighbour, so each pair meets in some block.
@@ -92,9 +90,9 @@ def near_groups(points: DataFrame, within: float, part: str = "part", radius: fl
     named = connected_components(links, "first", "second")
     heads = cubes.select("part", "cube", F.col("one.key").alias("head"))
     joined = heads.join(named, heads["head"] == named["node"], "left").select("part", "cube", F.coalesce("component", "head").alias("group"), F.col("node").isNotNull().alias("linked"))
-    crowds = placed.groupBy("part", "cube").agg(F.count(F.lit(1)).alias("points"))
+    crowds = spots.groupBy("part", "cube").agg(F.sum("points").alias("points"))
     kept = joined.join(crowds, ["part", "cube"]).where("linked or points > 1").select("part", "cube", "group")
-    return placed.join(kept, ["part", "cube"]).select("key", "group")
+    return placed.select("key", "part", cube.alias("cube")).join(kept, ["part", "cube"]).select("key", "group")
 
 
 def _members(pairs: DataFrame, s: str, points: DataFrame, side: float, finer: float | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from emberlens.operators.joins import repeated_keys, split_by_keys
 from emberlens.operators.lineage import materialize
 from emberlens.plans.feed import feed_csv_ingest, feed_upsert
 from emberlens.plans.redundancy import redundant_groups
-from emberlens.plans.reports import coordinate_check, typed_fire_table
+from emberlens.plans.reports import TYPED_FROM, coordinate_problem, typed_records
 from emberlens.sources.archive import ARCHIVE_COLUMNS
 
 
@@ -30,17 +30,19 @@ def archive_release(archive: DataFrame, feed: DataFrame) -> Release:
     that report the same fire the one with the smallest objectid stays, and
     ``reports`` counts them.
     """
-    merged = materialize(feed_upsert(archive, feed).drop("last_feed_seq"), "merged")
-    misplaced = coordinate_check(merged).select("objectid", F.lit("location").alias("misplaced"))
-    reason = F.when(num("discovery_date").isNull(), "date").when(num("fire_size").isNull(), "size").otherwise(F.col("misplaced"))
-    judged = materialize(merged.join(misplaced, "objectid", "left").select("objectid", "discovery_date", "latitude", "longitude", reason.alias("reason")), "judged")
-    groups = materialize(redundant_groups(judged.where("reason is null")), "groups")
-    rejected = judged.where("reason is not null").select("objectid", "reason").unionByName(
-        groups.where("objectid <> group_id").select("objectid", F.lit("redundant").alias("reason")))
-    rejected = materialize(rejected, "rejected")
+    merged = feed_upsert(archive, feed)
+    reason = F.when(num("discovery_date").isNull(), "date").when(num("fire_size").isNull(), "size").when(coordinate_problem().isNotNull(), "location")
+    judged = materialize(merged.select("objectid", *TYPED_FROM, reason.alias("reason")), "judged")
+    complete = judged.where("reason is null")
+    groups = materialize(redundant_groups(complete), "groups")
+    redundant = groups.where("objectid <> group_id").select("objectid")
+    rejected = judged.where("reason is not null").select("objectid", "reason").unionByName(redundant.withColumn("reason", F.lit("redundant")))
+    # Of a group the first record stays and counts them all; the others count none.
     sizes = groups.groupBy(F.col("group_id").alias("objectid")).agg(F.count(F.lit(1)).alias("reports"))
-    typed = typed_fire_table(merged.join(rejected, "objectid", "left_anti"))
-    kept = typed.join(sizes, "objectid", "left").withColumn("reports", F.coalesce("reports", F.lit(1)).cast("long"))
+    sizes = materialize(sizes.unionByName(redundant.withColumn("reports", F.lit(0).cast("long"))), "reports")
+    grouped, alone = split_by_keys(complete, sizes, "objectid")
+    counted = grouped.join(sizes, "objectid", "left").withColumn("reports", F.coalesce("reports", F.lit(1).cast("long"))).where("reports > 0")
+    kept = typed_records(counted.unionByName(alone.withColumn("reports", F.lit(1).cast("long"))), "reports")
     return Release(kept=kept, rejected=rejected)
 
 

@@ -54,14 +54,20 @@ def cause_frequency(raw: DataFrame) -> DataFrame:
     return frequency_ranking(raw, "stat_cause_descr")
 
 
+TYPED_FROM = [
+    "fire_year", "discovery_date", "discovery_doy", "discovery_time", "stat_cause_code",
+    "stat_cause_descr", "cont_date", "cont_doy", "cont_time", "fire_size", "fire_size_class",
+    "latitude", "longitude", "owner_code", "state", "county", "nwcg_reporting_unit_id", "fire_name",
+]
+
+
 def typed_fire_table(raw: DataFrame) -> DataFrame:
     """One typed row per record: dates, minutes, numbers and tidy text."""
-    cols = [
-        "fire_year", "discovery_date", "discovery_doy", "discovery_time", "stat_cause_code",
-        "stat_cause_descr", "cont_date", "cont_doy", "cont_time", "fire_size", "fire_size_class",
-        "latitude", "longitude", "owner_code", "state", "county", "nwcg_reporting_unit_id", "fire_name",
-    ]
-    rec = records(raw, *cols)
+    return typed_records(records(raw, *TYPED_FROM))
+
+
+def typed_records(rec: DataFrame, *extra: str) -> DataFrame:
+    """``rec``, with one row per record, typed; columns named in ``extra`` follow as they are."""
     discovery = julian_to_date("discovery_date")
     containment = julian_to_date("cont_date")
     county_code = to_int("county")
@@ -87,6 +93,7 @@ def typed_fire_table(raw: DataFrame) -> DataFrame:
         (F.datediff(containment, discovery) + 1).alias("duration_days"),
         tidy("nwcg_reporting_unit_id").alias("nwcg_reporting_unit_id"),
         tidy("fire_name").alias("fire_name"),
+        *extra,
     )
 
 

@@ -29,3 +29,9 @@ def test_history_shuffles_no_record_that_occurs_once(spark, sf0001):
     """Only repeated and delivered records are collapsed and put in order."""
     history = releases.fire_record_history(fire_reports(spark, sf0001), report_feed(spark, sf0001))
     assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(objectid") == 2
+
+
+def test_release_collapses_merged_records_only_once(spark, sf0001):
+    """Merging leaves one row per record, so typing them shuffles no whole records again."""
+    edition = releases.archive_release(fire_reports(spark, sf0001), report_feed(spark, sf0001))
+    assert "Exchange hashpartitioning" not in edition.kept._jdf.queryExecution().executedPlan().toString()
