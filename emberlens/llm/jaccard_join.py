@@ -2,8 +2,10 @@
 
 Documents with equal shingle sets count as one set.  Two sets link when their
 intersection is at least 0.8 of their union.  Shingles are ordered by a hash,
-with frequent ones last, so linked sets must share one of their first few
-shingles, and with one more in front, two.  Large sets therefore meet in the
+with frequent ones last and the most frequent at the very end, so linked sets
+must share one of their first few shingles, and with one more in front, two.
+Sets that only have a common passage in them therefore rarely meet, however
+many there are.  Large sets therefore meet in the
 inverted lists of single shingles, small sets in lists of enumerated pairs,
 which are far more selective for texts made of common passages.  The size at
 which one takes over from the other follows from the cost of both.
@@ -32,6 +34,9 @@ SHINGLE = 5
 BLOCK_BYTES = 2_000_000
 # Meeting one set in a list costs this much of writing one list entry.
 MEETING_COST = 0.05
+# A shingle in more documents than this is frequent, if every task can hold the frequent ones: at most so many.
+USUAL = 16
+MOST_FREQUENT = 2_000_000
 # Each byte as it counts (A to Z as a to z), which bytes are white space, and an odd base with its inverse modulo 2**64.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint64) + np.uint64(1)
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -108,8 +113,16 @@ def _deal(values: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, bucket[order]
 
 
-def _frequent(texts: DataFrame, buckets: int, limit: int) -> tuple[np.ndarray, float]:
-    """Shingles (without their bucket's bits) in over ``limit`` documents, and the mean length of a shingle's list."""
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """0 for shingles in at most ``USUAL`` documents, and one more for every doubling above that."""
+    return np.frexp((counts - 1) // USUAL)[1].astype(np.uint8)
+
+
+def _frequent(texts: DataFrame, buckets: int, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray, float]:
+    """Frequent shingles (without their bucket's bits), their levels, and the mean length of another shingle's list.
+
+    Those of the highest levels are taken, as many whole levels as have no more than ``most`` shingles.
+    """
 
     def deal(batches):
         for _, sets in _blocks(batches):
@@ -127,15 +140,29 @@ def _frequent(texts: DataFrame, buckets: int, limit: int) -> tuple[np.ndarray, f
         again = np.frombuffer(b"".join(rows["repeated"]), dtype=np.uint32)
         values, counts = np.unique(every, return_counts=True)
         np.add.at(counts, np.searchsorted(values, again), np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32) - 1)
-        often = counts > limit
-        keys = (np.uint64(rows["bucket"].iloc[0]) << np.uint64(32)) | values[often].astype(np.uint64)
-        light = counts[~often].astype(float)
-        return pd.DataFrame({"keys": [keys.tobytes()], "total": [light.sum()], "squares": [(light ** 2).sum()]})
+        levels, out = _levels(counts), []
+        for level in np.unique(levels):
+            here = levels == level
+            keys = (np.uint64(rows["bucket"].iloc[0]) << np.uint64(32)) | values[here].astype(np.uint64)
+            length = counts[here].astype(float)
+            out.append((int(level), len(keys), keys.tobytes() if level else b"", length.sum(), (length ** 2).sum()))
+        return pd.DataFrame(out, columns=["level", "size", "keys", "total", "squares"])
 
     dealt = texts.mapInPandas(deal, "bucket long, shingles binary, repeated binary, counts binary")
-    counted = dealt.groupBy("bucket").applyInPandas(count, "keys binary, total double, squares double").collect()
-    keys = np.sort(np.frombuffer(b"".join(bytes(r["keys"]) for r in counted), dtype=np.uint64))
-    return keys, sum(r["squares"] for r in counted) / max(1.0, sum(r["total"] for r in counted))
+    counted = stored(dealt.groupBy("bucket").applyInPandas(count, "level int, size long, keys binary, total double, squares double"), "frequent")
+    sums = counted.groupBy("level").agg(*[F.sum(c).alias(c) for c in ("size", "total", "squares")]).orderBy(F.desc("level")).collect()
+    lowest, room = 1 + max((r["level"] for r in sums), default=0), most
+    for row in sums:
+        room -= row["size"]
+        if room < 0 or not row["level"]:
+            break
+        lowest = row["level"]
+    found = counted.where(F.col("level") >= lowest).select("level", "size", "keys").collect()
+    keys = np.frombuffer(b"".join(bytes(r["keys"]) for r in found), dtype=np.uint64)
+    levels = np.repeat(np.array([r["level"] for r in found], dtype=np.uint8), [r["size"] for r in found])
+    order = np.argsort(keys)
+    others = [r for r in sums if r["level"] < lowest]
+    return keys[order], levels[order], sum(r["squares"] for r in others) / max(1.0, sum(r["total"] for r in others))
 
 
 def prefix_length(n: int, percent: int, shared: int) -> int:
@@ -153,14 +180,15 @@ def size_boundary(list_length: float, percent: int) -> int:
         n += 1
 
 
-def _signatures(shingles: np.ndarray, frequent: np.ndarray, buckets: int, boundary: int,
+def _signatures(shingles: np.ndarray, frequent: np.ndarray, levels: np.ndarray, buckets: int, boundary: int,
                 percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the lists that a set joins, and how far back in its order each stands."""
     n = len(shingles)
     key = ((((shingles >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)) << np.uint64(32)) | (shingles & np.uint64(0xFFFFFFFF))
     at = np.searchsorted(frequent, key)
-    late = frequent[np.minimum(at, len(frequent) - 1)] == key if len(frequent) else np.zeros(n, dtype=bool)
-    ordered = np.concatenate([shingles[~late], shingles[late]])
+    at = np.minimum(at, len(frequent) - 1)
+    late = np.where(frequent[at] == key, levels[at], 0) if len(frequent) else np.zeros(n, dtype=np.uint8)
+    ordered = shingles[np.argsort(late, kind="stable")]
     out, places = [], []
     if n > boundary or n == 1:
         out.append(ordered[:prefix_length(n, percent, 1)])
@@ -174,16 +202,16 @@ def _signatures(shingles: np.ndarray, frequent: np.ndarray, buckets: int, bounda
     return np.concatenate(out), np.concatenate(places).astype(np.int32)
 
 
-def _lists(texts: DataFrame, frequent: np.ndarray, buckets: int, boundary: int, percent: int) -> DataFrame:
+def _lists(texts: DataFrame, frequent: np.ndarray, levels: np.ndarray, buckets: int, boundary: int, percent: int) -> DataFrame:
     """Lists with two sets or more: ``list_id, set_id, n, place``, the place being the first shared one."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent)
+    known = texts.sparkSession.sparkContext.broadcast((frequent, levels))
 
     def deal(batches):
         for _, sets in _blocks(batches):
             distinct = {_set_id(s): s for s in sets if len(s)}
             if not distinct:
                 continue
-            signatures, places = zip(*[_signatures(s, known.value, buckets, boundary, percent) for s in distinct.values()])
+            signatures, places = zip(*[_signatures(s, *known.value, buckets, boundary, percent) for s in distinct.values()])
             lengths = [len(s) for s in signatures]
             values, places = np.concatenate(signatures), np.concatenate(places)
             ids = np.repeat(np.fromiter(distinct, dtype=np.int64), lengths)
@@ -299,11 +327,11 @@ def group_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = stored(texts.mapInPandas(summarise, f"doc_id {kind}, n_shingles long, set_id long, outline binary"), "shingle-sets")
     total = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    # A bucket's shingles fit a task; frequent ones are few enough for every task to hold.
-    buckets, limit = max(1, total // 2_000_000, 1), max(16, total // 2_000_000)
+    # A bucket's shingles fit a task.
+    buckets = max(1, total // 2_000_000)
     only_text = texts.select("text")
-    frequent, list_length = _frequent(only_text, buckets, limit)
-    lists = stored(_lists(only_text, frequent, buckets, size_boundary(list_length, percent), percent), "lists")
+    frequent, levels, list_length = _frequent(only_text, buckets)
+    lists = stored(_lists(only_text, frequent, levels, buckets, size_boundary(list_length, percent), percent), "lists")
 
     # The set in most lists comes first: of near copies, that is the text they were made from.
     often = lists.groupBy("set_id").agg(F.count(F.lit(1)).alias("often"))

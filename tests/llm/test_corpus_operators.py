@@ -67,6 +67,19 @@ def test_near_copies(docs, rows):
     assert found == brute.components([(i, r["text"]) for i, r in rows.items()])
 
 
+def test_common_passages_do_not_make_sets_meet(spark):
+    """Ten groups of near copies that also share a passage: sets meet inside their group only."""
+    word = lambda *parts: "-".join(map(str, parts))
+    shared = " ".join(word("all", k) for k in range(44))
+    texts = [" ".join([shared, *(word("group", i % 10, k) for k in range(110)), *(word("own", i, k) for k in range(8))]) for i in range(250)]
+    table = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(3)
+    frequent, levels, _ = jaccard_join._frequent(table, 2)
+    assert len(frequent) == 40 + 10 * 110 and np.bincount(levels).tolist() == [0, 1100, 0, 0, 40]
+    assert len(jaccard_join._frequent(table, 2, most=1000)[0]) == 40
+    lists = jaccard_join._lists(table, frequent, levels, 2, 4, 80)
+    assert {r["n"] for r in lists.groupBy("list_id").agg(F.count(F.lit(1)).alias("n")).collect()} == {25}
+
+
 def test_statistics_and_verdicts(docs, rows):
     found = quality_rules.judge_quality(docs).collect()
     assert len(found) == len(rows)
